@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tandemrec.operators import evaluation as ev
 from tandemrec.operators import features as feat
 from tandemrec.operators import interactions as inter
+from tandemrec.operators import rankers as rk
 from tandemrec.operators import retrieval as ret
+from tandemrec.operators import training_set as ts
 from tandemrec.session import work_dir
 from tandemrec.sources.files import write_metrics
 from tandemrec.sources.tables import read_table
@@ -36,8 +38,11 @@ class RatingPipeline:
     def __init__(self, spark: SparkSession, data_dir: str, positive_threshold: float = 4.0,
                  split_sizes=(0.8, 0.1, 0.1), pool_size: int = 500, top_k: int = 50,
                  max_neighbors: int = 100, min_similarity: float = 0.0,
-                 rows_per_bucket: int = 200_000, run_time: datetime | None = None):
+                 rows_per_bucket: int = 200_000, run_time: datetime | None = None,
+                 store_stages: bool = True):
         self.spark = spark
+        self.store_stages = store_stages
+        self._stage_dir = None
         self.data_dir = data_dir
         self.positive_threshold = positive_threshold
         self.split_sizes = split_sizes
@@ -48,6 +53,17 @@ class RatingPipeline:
         self.rows_per_bucket = rows_per_bucket
         self.run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage that later steps read several times to the shared work folder
+        and read it back, so it is computed once and its lineage ends there."""
+        if not self.store_stages:
+            return df
+        if self._stage_dir is None:
+            self._stage_dir = new_output_dir(self.spark, "stages")
+        path = f"{self._stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # raw tables
     @cached_property
     def ratings(self) -> DataFrame:
@@ -75,11 +91,11 @@ class RatingPipeline:
     # features
     @cached_property
     def user_features(self) -> DataFrame:
-        return feat.user_features(self.train)
+        return self.stored(feat.user_features(self.train), "user_features")
 
     @cached_property
     def item_features(self) -> DataFrame:
-        return feat.item_features(self.train, self.movies)
+        return self.stored(feat.item_features(self.train, self.movies), "item_features")
 
     @cached_property
     def genre_features(self) -> DataFrame:
@@ -88,22 +104,25 @@ class RatingPipeline:
     # retrieval
     @cached_property
     def history(self) -> DataFrame:
-        return ret.user_item_history(self.train)
+        return self.stored(ret.user_item_history(self.train), "user_item_history")
 
     @cached_property
     def pool(self) -> DataFrame:
-        return ret.popularity_pool(self.item_features, pool_size=self.pool_size)
+        return self.stored(ret.popularity_pool(self.item_features, pool_size=self.pool_size),
+                           "popularity_pool")
 
     @cached_property
     def popularity_candidates(self) -> DataFrame:
-        return ret.popularity_candidates(self.history, self.pool, top_k=self.top_k,
-                                         generated_at=self.run_time)
+        return self.stored(ret.popularity_candidates(self.history, self.pool, top_k=self.top_k,
+                                                     generated_at=self.run_time),
+                           "popularity_candidates")
 
     @cached_property
     def similarity(self) -> DataFrame:
-        return ret.item_similarity(ret.user_item_weights(self.history),
-                                   max_neighbors=self.max_neighbors,
-                                   min_similarity=self.min_similarity)
+        return self.stored(ret.item_similarity(ret.user_item_weights(self.history),
+                                               max_neighbors=self.max_neighbors,
+                                               min_similarity=self.min_similarity),
+                           "item_similarity")
 
     def itemknn(self, aggregation: str = "sum") -> DataFrame:
         return ret.itemknn_candidates(self.history, self.similarity, self.pool, top_k=self.top_k,
@@ -112,7 +131,7 @@ class RatingPipeline:
 
     @cached_property
     def itemknn_candidates(self) -> DataFrame:
-        return self.itemknn("sum")
+        return self.stored(self.itemknn("sum"), "itemknn_candidates")
 
     # evaluation
     def relevant(self, part: str = "valid") -> DataFrame:
@@ -131,6 +150,55 @@ class RatingPipeline:
                                      self.catalog_items, k_values)
 
 
+    # ranking sets
+    @cached_property
+    def merged(self) -> DataFrame:
+        return self.stored(ts.merge_candidates({ts.POPULARITY_SOURCE: self.popularity_candidates,
+                                                ts.ITEMKNN_SOURCE: self.itemknn_candidates}),
+                           "merged_candidates")
+
+    def ranking_set(self, part: str, sampled: bool = True) -> DataFrame:
+        return ts.ranking_dataset(self.merged, self.split.part(part), self.user_features,
+                                  self.item_features, apply_negative_sampling=sampled)
+
+    @cached_property
+    def training_set(self) -> DataFrame:
+        """Sampled ranking set labelled by the valid part, frozen because fitting
+        and medians read it many times."""
+        return self.stored(self.ranking_set("valid"), "ranking_train")
+
+    @cached_property
+    def validation_set(self) -> DataFrame:
+        """Sampled ranking set labelled by the test part."""
+        return self.stored(self.ranking_set("test"), "ranking_valid")
+
+    @cached_property
+    def ranker_features(self) -> list[str]:
+        return rk.feature_columns(self.training_set)
+
+    @cached_property
+    def fills(self) -> dict[str, float]:
+        return rk.fill_values(self.training_set, self.ranker_features)
+
+    @cached_property
+    def logistic(self) -> rk.FittedRanker:
+        return rk.fit_logistic(self.training_set, self.ranker_features, self.fills)
+
+    @cached_property
+    def boosted(self) -> rk.FittedRanker:
+        return rk.fit_boosted(self.training_set, self.ranker_features, self.fills)
+
+    def scored(self, fitted: rk.FittedRanker, rows: DataFrame) -> DataFrame:
+        out = rk.rank_by_score(rk.score(fitted.model, rows))
+        return out.select("user_id", "item_id", "target", "ranking_score",
+                          F.col("model_rank").cast("int"))
+
+    def ranker_metrics(self, rows: DataFrame) -> DataFrame:
+        return ev.ranker_metrics(self.scored(self.logistic, rows), model_name="logreg") \
+            .unionByName(ev.ranker_metrics(self.scored(self.boosted, rows),
+                                           model_name="catboost"))
+
+
 # Stage jobs: compose operators and store their tables under ``out_dir``.
 
 def job_interactions(p: RatingPipeline, out_dir: str) -> DataFrame:
@@ -293,3 +361,88 @@ def popular_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_table(spark, data_dir, "rec_requests").select("user_id")
     return ret.popular_for_users(users, p.pool, p.history.select("user_id", "item_id"),
                                  top_k=p.top_k)
+
+
+def job_ranking_sets(p: RatingPipeline, out_dir: str) -> DataFrame:
+    """Store the sampled training set (valid labels) and validation set (test labels)."""
+    p.training_set.write.mode("overwrite").parquet(f"{out_dir}/ranking_train")
+    p.validation_set.write.mode("overwrite").parquet(f"{out_dir}/ranking_valid")
+    return p.spark.read.parquet(f"{out_dir}/ranking_train")
+
+
+def job_rankers(p: RatingPipeline, out_dir: str) -> DataFrame:
+    """Fit both rankers, store them with feature order and fills, score and evaluate
+    the validation set, store metrics, the best model and the set summary."""
+    rk.save_model(p.logistic, f"{out_dir}/models/logreg")
+    rk.save_model(p.boosted, f"{out_dir}/models/catboost")
+    metrics = p.ranker_metrics(p.validation_set)
+    write_metrics(metrics, f"{out_dir}/ranker_metrics_csv", f"{out_dir}/ranker_metrics_json")
+    stored = p.spark.read.json(f"{out_dir}/ranker_metrics_json", schema=metrics.schema)
+    ev.best_model(stored, metric_names=("ndcg",)).write.mode("overwrite").parquet(
+        f"{out_dir}/best_ranker")
+    ts.ranking_summary({"train": p.training_set, "validation": p.validation_set}) \
+        .write.mode("overwrite").parquet(f"{out_dir}/ranking_summary")
+    return stored
+
+
+def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RatingPipeline(spark, data_dir).merged
+
+
+def build_ranking_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled ranker training set; the job also stores the validation set."""
+    p = RatingPipeline(spark, data_dir)
+    return job_ranking_sets(p, new_output_dir(spark, "ranking"))
+
+
+def ranking_validation_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RatingPipeline(spark, data_dir).validation_set
+
+
+def ranking_set_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RatingPipeline(spark, data_dir).ranking_set("valid", sampled=False)
+
+
+def ranking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = RatingPipeline(spark, data_dir)
+    return ts.ranking_summary({"train": p.training_set, "validation": p.validation_set})
+
+
+def ranker_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = RatingPipeline(spark, data_dir)
+    return rk.fill_values_frame(spark, p.ranker_features, p.fills)
+
+
+def ranker_fill_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = RatingPipeline(spark, data_dir)
+    fills = rk.fill_values(p.training_set, p.ranker_features, approximate=True)
+    return rk.fill_values_frame(spark, p.ranker_features, fills)
+
+
+def logistic_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardisation and coefficients of the logistic ranker; the model is stored."""
+    p = RatingPipeline(spark, data_dir)
+    rk.save_model(p.logistic, f"{new_output_dir(spark, 'models')}/logreg")
+    return rk.coefficient_report(spark, p.logistic)
+
+
+def score_validation_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = RatingPipeline(spark, data_dir)
+    return p.scored(p.logistic, p.validation_set)
+
+
+def boosted_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation set scored and ranked by the boosted ranker."""
+    p = RatingPipeline(spark, data_dir)
+    return p.scored(p.boosted, p.validation_set)
+
+
+def train_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = RatingPipeline(spark, data_dir)
+    return job_rankers(p, new_output_dir(spark, "rankers"))
+
+
+def ranker_metrics_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rankers on every merged candidate labelled by the test part."""
+    p = RatingPipeline(spark, data_dir)
+    return p.ranker_metrics(p.ranking_set("test", sampled=False))
