@@ -77,22 +77,34 @@ def _seen_pool_positions(seen: DataFrame, pool: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.array_sort(F.collect_set("_p")).alias("_seen")))
 
 
-def _pool_lists(users_with_seen: DataFrame, pool: DataFrame, top_k: int) -> DataFrame:
-    """Expand each user to the pool positions that survive the seen filter, ranked 1..n.
+def _pool_lists(rows: DataFrame, pool: DataFrame, top_k, keys=("user_id",)) -> DataFrame:
+    """Expand each row to the pool positions that survive its seen filter, ranked 1..n.
 
     Position p is kept when unseen; its new rank is p minus the seen positions
-    before it. Only positions up to ``top_k + |seen|`` can qualify.
+    before it. Only positions up to ``top_k + |seen|`` can qualify. ``top_k`` is
+    an int or a per-row column (for per-request list lengths).
     """
+    k = F.lit(top_k) if isinstance(top_k, int) else top_k
     seen = F.coalesce(F.col("_seen"), F.array().cast("array<int>"))
-    u = users_with_seen.select("user_id", seen.alias("_seen"))
-    positions = u.select("user_id", "_seen", F.explode(
-        F.sequence(F.lit(1), F.size("_seen") + F.lit(top_k))).alias("_p"))
+    u = rows.select(*keys, seen.alias("_seen"), k.alias("_k"))
+    positions = u.select(*keys, "_seen", "_k", F.explode(
+        F.sequence(F.lit(1), F.size("_seen") + F.col("_k"))).alias("_p"))
     kept = positions.where(~F.array_contains("_seen", F.col("_p")))
     new_rank = F.col("_p") - F.size(F.filter("_seen", lambda s: s < F.col("_p")))
-    kept = kept.withColumn("rank", new_rank.cast("int")).where(F.col("rank") <= F.lit(top_k))
+    kept = kept.withColumn("rank", new_rank.cast("int")).where(F.col("rank") <= F.col("_k"))
     pool_b = F.broadcast(pool.select(F.col("popularity_rank").alias("_p"), "item_id",
                                      "retrieval_score"))
-    return kept.join(pool_b, "_p").select("user_id", "item_id", "retrieval_score", "rank")
+    return kept.join(pool_b, "_p").select(*keys, "item_id", "retrieval_score", "rank")
+
+
+def pool_lists_for(rows: DataFrame, pool: DataFrame, seen: DataFrame, top_k,
+                   keys=("user_id",)) -> DataFrame:
+    """Pool lists for arbitrary keyed rows that carry a ``user_id`` (for example
+    requests): the user's unseen pool items, first ``top_k`` (int or column)."""
+    users = rows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    positions = _seen_pool_positions(seen.join(users, "user_id", "left_semi"), pool)
+    with_seen = rows.join(positions, "user_id", "left")
+    return _pool_lists(with_seen, pool, top_k, keys=keys)
 
 
 def popular_for_users(users: DataFrame, pool: DataFrame, seen: DataFrame, top_k: int = 50,
