@@ -73,6 +73,13 @@ class Split:
     def part(self, name: str) -> DataFrame:
         return {"train": self.train, "valid": self.valid, "test": self.test}[name]
 
+    @classmethod
+    def from_stored(cls, full: DataFrame, split_col: str = "split") -> "Split":
+        """Parts of a split stored as one table partitioned by ``split_col``."""
+        parts = {n: full.where(F.col(split_col) == n).drop(split_col) for n in SPLIT_NAMES}
+        return cls(full=full, train=parts["train"], valid=parts["valid"], test=parts["test"],
+                   rows=-1, cuts=(-1, -1))
+
 
 def split_sizes(n: int, train_size: float, valid_size: float, test_size: float
                 ) -> tuple[int, int, int]:

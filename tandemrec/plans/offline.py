@@ -22,7 +22,7 @@ from tandemrec.operators import interactions as inter
 from tandemrec.operators import rankers as rk
 from tandemrec.operators import retrieval as ret
 from tandemrec.operators import training_set as ts
-from tandemrec.session import work_dir
+from tandemrec.session import completed, work_dir
 from tandemrec.sources.files import write_metrics
 from tandemrec.sources.tables import read_table
 
@@ -39,8 +39,9 @@ class RatingPipeline:
                  split_sizes=(0.8, 0.1, 0.1), pool_size: int = 500, top_k: int = 50,
                  max_neighbors: int = 100, min_similarity: float = 0.0,
                  rows_per_bucket: int = 200_000, run_time: datetime | None = None,
-                 store_stages: bool = True):
+                 store_stages: bool = True, reuse_dir: str | None = None):
         self.spark = spark
+        self.reuse_dir = reuse_dir
         self.store_stages = store_stages
         self._stage_dir = None
         self.data_dir = data_dir
@@ -56,6 +57,8 @@ class RatingPipeline:
     def stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage that later steps read several times to the shared work folder
         and read it back, so it is computed once and its lineage ends there."""
+        if self.reuse_dir and completed(self.spark, f"{self.reuse_dir}/{name}"):
+            return self.spark.read.parquet(f"{self.reuse_dir}/{name}")
         if not self.store_stages:
             return df
         if self._stage_dir is None:
@@ -80,6 +83,8 @@ class RatingPipeline:
 
     @cached_property
     def split(self) -> inter.Split:
+        if self.reuse_dir and completed(self.spark, f"{self.reuse_dir}/interactions"):
+            return inter.Split.from_stored(self.spark.read.parquet(f"{self.reuse_dir}/interactions"))
         tr, va, te = self.split_sizes
         return inter.temporal_split(self.interactions, train_size=tr, valid_size=va,
                                     test_size=te, rows_per_bucket=self.rows_per_bucket)
@@ -446,3 +451,91 @@ def ranker_metrics_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rankers on every merged candidate labelled by the test part."""
     p = RatingPipeline(spark, data_dir)
     return p.ranker_metrics(p.ranking_set("test", sampled=False))
+
+
+def job_validate(p: RatingPipeline, out_dir: str) -> DataFrame:
+    """Check the raw tables; stop on the first error."""
+    from tandemrec.operators.quality import raise_on_errors, validate_raw_tables
+    from tandemrec.sources.tables import read_tables
+
+    findings = validate_raw_tables(read_tables(p.spark, p.data_dir,
+                                               ("ratings", "movies", "tags", "links")))
+    findings.write.mode("overwrite").parquet(f"{out_dir}/raw_table_checks")
+    stored = p.spark.read.parquet(f"{out_dir}/raw_table_checks")
+    raise_on_errors(stored)
+    return stored
+
+
+# Offline steps in order: name, job, and the outputs that mark the step as done.
+OFFLINE_STEPS = [
+    ("validate_raw_tables", job_validate, ["raw_table_checks"]),
+    ("prepare_interactions", job_interactions, ["interactions"]),
+    ("build_features", job_features, ["user_features", "item_features", "genre_features"]),
+    ("build_popularity_candidates", job_popularity, ["popularity_pool", "popularity_candidates"]),
+    ("build_itemknn_candidates", job_itemknn, ["item_similarity", "itemknn_candidates"]),
+    ("evaluate_retrieval", job_evaluate, ["retrieval_metrics_csv", "retrieval_metrics_json",
+                                          "best_retrieval_model"]),
+    ("build_ranking_datasets", job_ranking_sets, ["ranking_train", "ranking_valid"]),
+    ("train_rankers", job_rankers, ["models/logreg/metadata", "models/catboost/metadata",
+                                    "ranker_metrics_csv",
+                                    "ranker_metrics_json", "best_ranker", "ranking_summary"]),
+]
+
+
+def run_steps(spark: SparkSession, data_dir: str, out_dir: str, skip_existing: bool = True,
+              continue_on_failure: bool = False, steps=None) -> list[dict]:
+    """Run the offline steps in order into ``out_dir``. A step whose outputs all
+    committed is skipped; outputs are checked after each step; each step's
+    status and duration are appended to ``out_dir/step_status``. A failure stops
+    the run unless ``continue_on_failure``. Outputs are written with overwrite,
+    so a run restarted after a stop rewrites a half-written step and adds no
+    row twice."""
+    import time
+
+    from tandemrec.functions.frames import literal_frame
+
+    run_id = uuid.uuid4().hex[:12]
+    p = RatingPipeline(spark, data_dir, reuse_dir=out_dir)
+    report = []
+    for name, job, outputs in (steps or OFFLINE_STEPS):
+        started = datetime.now(timezone.utc).replace(tzinfo=None)
+        t0 = time.time()
+        done = all(completed(spark, f"{out_dir}/{o}") for o in outputs)
+        error = ""
+        if skip_existing and done:
+            status = "skipped"
+        else:
+            try:
+                job(p, out_dir)
+                missing = [o for o in outputs if not completed(spark, f"{out_dir}/{o}")]
+                status = "succeeded" if not missing else "failed"
+                error = f"missing outputs: {missing}" if missing else ""
+            except Exception as exc:
+                status, error = "failed", f"{type(exc).__name__}: {exc}"[:2000]
+        row = (run_id, name, status, float(time.time() - t0), started, error)
+        report.append(dict(zip(("run_id", "step", "status", "seconds", "started_at", "error"), row)))
+        literal_frame(spark, [row], "run_id string, step string, status string, seconds double, "
+                                    "started_at timestamp, error string") \
+            .write.mode("append").parquet(f"{out_dir}/step_status")
+        if status == "failed" and not continue_on_failure:
+            break
+    return report
+
+
+def run_offline_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All offline steps from raw ratings to ranker metrics; returns the retrieval
+    metrics the run stored. The output folder is derived from the input folder, so
+    a second call resumes (skips the steps already stored)."""
+    import hashlib
+
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    out_dir = f"{work_dir(spark)}/tandemrec/offline-{key}"
+    report = run_steps(spark, data_dir, out_dir)
+    failed = [r for r in report if r["status"] == "failed"]
+    if failed:
+        raise RuntimeError(f"offline step failed: {failed[0]['step']}: {failed[0]['error']}")
+    schema = ("model_name string, k int, precision double, recall double, map double, "
+              "ndcg double, coverage double, users_evaluated long, "
+              "users_with_recommendations long, users_with_ground_truth long, "
+              "avg_relevant_items_per_user double")
+    return spark.read.schema(schema).json(f"{out_dir}/retrieval_metrics_json")
