@@ -39,11 +39,12 @@ class RatingPipeline:
                  split_sizes=(0.8, 0.1, 0.1), pool_size: int = 500, top_k: int = 50,
                  max_neighbors: int = 100, min_similarity: float = 0.0,
                  rows_per_bucket: int = 200_000, run_time: datetime | None = None,
-                 store_stages: bool = True, reuse_dir: str | None = None):
+                 store_stages: bool = True, reuse_dir: str | None = None,
+                 stage_dir: str | None = None):
         self.spark = spark
         self.reuse_dir = reuse_dir
         self.store_stages = store_stages
-        self._stage_dir = None
+        self._stage_dir = stage_dir
         self.data_dir = data_dir
         self.positive_threshold = positive_threshold
         self.split_sizes = split_sizes
@@ -64,7 +65,8 @@ class RatingPipeline:
         if self._stage_dir is None:
             self._stage_dir = new_output_dir(self.spark, "stages")
         path = f"{self._stage_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        if not completed(self.spark, path):
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # raw tables
@@ -212,22 +214,27 @@ def job_interactions(p: RatingPipeline, out_dir: str) -> DataFrame:
     return p.spark.read.parquet(f"{out_dir}/interactions")
 
 
+def store_output(p: RatingPipeline, df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a job output unless this run already stored it there; return it as stored."""
+    path = f"{out_dir}/{name}"
+    if not completed(p.spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return p.spark.read.parquet(path)
+
+
 def job_features(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Train split and catalog to user, item and per-genre feature tables."""
-    p.user_features.write.mode("overwrite").parquet(f"{out_dir}/user_features")
-    p.item_features.write.mode("overwrite").parquet(f"{out_dir}/item_features")
-    p.genre_features.write.mode("overwrite").parquet(f"{out_dir}/genre_features")
-    return p.spark.read.parquet(f"{out_dir}/item_features")
+    store_output(p, p.user_features, out_dir, "user_features")
+    store_output(p, p.genre_features, out_dir, "genre_features")
+    return store_output(p, p.item_features, out_dir, "item_features")
 
 
 def job_popularity(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Build, validate, then store popularity candidates and the pool."""
     from tandemrec.operators.quality import raise_on_errors, validate_candidates
 
-    p.pool.write.mode("overwrite").parquet(f"{out_dir}/popularity_pool")
-    path = f"{out_dir}/popularity_candidates"
-    p.popularity_candidates.write.mode("overwrite").parquet(path)
-    stored = p.spark.read.parquet(path)
+    store_output(p, p.pool, out_dir, "popularity_pool")
+    stored = store_output(p, p.popularity_candidates, out_dir, "popularity_candidates")
     raise_on_errors(validate_candidates(stored, "popularity"))
     return stored
 
@@ -236,10 +243,8 @@ def job_itemknn(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Store similarities, then validated item-KNN candidates with their fallback."""
     from tandemrec.operators.quality import raise_on_errors, validate_candidates
 
-    p.similarity.write.mode("overwrite").parquet(f"{out_dir}/item_similarity")
-    path = f"{out_dir}/itemknn_candidates"
-    p.itemknn_candidates.write.mode("overwrite").parquet(path)
-    stored = p.spark.read.parquet(path)
+    store_output(p, p.similarity, out_dir, "item_similarity")
+    stored = store_output(p, p.itemknn_candidates, out_dir, "itemknn_candidates")
     raise_on_errors(validate_candidates(stored, "itemknn_cosine"))
     return stored
 
@@ -272,8 +277,8 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item features; the job also stores user features and per-genre rows."""
-    p = RatingPipeline(spark, data_dir)
-    return job_features(p, new_output_dir(spark, "features"))
+    out_dir = new_output_dir(spark, "features")
+    return job_features(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,13 +298,13 @@ def user_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_popularity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = RatingPipeline(spark, data_dir)
-    return job_popularity(p, new_output_dir(spark, "popularity"))
+    out_dir = new_output_dir(spark, "popularity")
+    return job_popularity(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def build_itemknn_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = RatingPipeline(spark, data_dir)
-    return job_itemknn(p, new_output_dir(spark, "itemknn"))
+    out_dir = new_output_dir(spark, "itemknn")
+    return job_itemknn(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def itemknn_max_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +346,8 @@ def valid_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both retrievers against valid positives at k 10 and 50; stores metrics as CSV and
     JSON records and the best model by NDCG and MAP."""
-    p = RatingPipeline(spark, data_dir)
-    return job_evaluate(p, new_output_dir(spark, "evaluation"))
+    out_dir = new_output_dir(spark, "evaluation")
+    return job_evaluate(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def evaluate_retrieval_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,9 +375,8 @@ def popular_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_ranking_sets(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Store the sampled training set (valid labels) and validation set (test labels)."""
-    p.training_set.write.mode("overwrite").parquet(f"{out_dir}/ranking_train")
-    p.validation_set.write.mode("overwrite").parquet(f"{out_dir}/ranking_valid")
-    return p.spark.read.parquet(f"{out_dir}/ranking_train")
+    store_output(p, p.validation_set, out_dir, "ranking_valid")
+    return store_output(p, p.training_set, out_dir, "ranking_train")
 
 
 def job_rankers(p: RatingPipeline, out_dir: str) -> DataFrame:
@@ -396,8 +400,8 @@ def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ranking_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled ranker training set; the job also stores the validation set."""
-    p = RatingPipeline(spark, data_dir)
-    return job_ranking_sets(p, new_output_dir(spark, "ranking"))
+    out_dir = new_output_dir(spark, "ranking")
+    return job_ranking_sets(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def ranking_validation_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,8 +447,8 @@ def boosted_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = RatingPipeline(spark, data_dir)
-    return job_rankers(p, new_output_dir(spark, "rankers"))
+    out_dir = new_output_dir(spark, "rankers")
+    return job_rankers(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def ranker_metrics_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
