@@ -115,17 +115,15 @@ def serving_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = recommend_batch(spark, data_dir)
     requests = read_table(spark, data_dir, "rec_requests")
     rejected = (requests.select("request_id").distinct()
-                .join(resp.select("request_id"), "request_id", "left_anti")
-                .agg(F.count(F.lit(1)).alias("rejected_requests")).withColumn("_one", F.lit(1)))
+                .join(resp.select("request_id"), "request_id", "left_anti").count())
     summary = (resp.groupBy("scoring_mode", "fallback_used")
                .agg(F.count(F.lit(1)).alias("requests"),
                     F.sum(F.size("items")).cast("long").alias("served_items"),
                     F.count_if(F.size("items") == 0).alias("empty_lists"))
-               .withColumn("mean_items", F.col("served_items") / F.col("requests"))
-               .withColumn("_one", F.lit(1)))
-    return summary.join(F.broadcast(rejected), "_one").select(
-        "scoring_mode", "fallback_used", "requests", "served_items", "empty_lists",
-        "mean_items", F.col("rejected_requests").cast("long"))
+               .withColumn("mean_items", F.col("served_items") / F.col("requests")))
+    return summary.select("scoring_mode", "fallback_used", "requests", "served_items",
+                          "empty_lists", "mean_items",
+                          F.lit(int(rejected)).cast("long").alias("rejected_requests"))
 
 
 def request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
