@@ -202,12 +202,15 @@ def itemknn_scores(history: DataFrame, similarity: DataFrame, top_k: int = 50,
 
 def itemknn_candidates(history: DataFrame, similarity: DataFrame, pool: DataFrame,
                        top_k: int = 50, popularity_top_k: int = 50, aggregation: str = "sum",
-                       model_name: str = ITEMKNN_MODEL, generated_at=None) -> DataFrame:
+                       model_name: str = ITEMKNN_MODEL, generated_at=None,
+                       knn: DataFrame | None = None) -> DataFrame:
     """Neighbour lists for every train user. A user left with none gets their own
     popularity list, score and rank unchanged, tagged ``fallback_popularity``;
-    short lists are not topped up."""
-    knn = itemknn_scores(history, similarity, top_k=top_k, aggregation=aggregation,
-                         model_name=model_name)
+    short lists are not topped up. ``knn`` may pass already stored neighbour
+    lists (``itemknn_scores``), which this plan reads twice."""
+    if knn is None:
+        knn = itemknn_scores(history, similarity, top_k=top_k, aggregation=aggregation,
+                             model_name=model_name)
     users = history.select("user_id").distinct()
     cold = users.join(knn.select("user_id"), "user_id", "left_anti")
     fallback = popular_for_users(cold, pool, history.select("user_id", "item_id"),

@@ -23,6 +23,13 @@ from tandemrec.session import path_exists
 from tandemrec.sources.tables import read_table, table_path
 
 
+def stored(spark: SparkSession, df: DataFrame, stage_dir: str, name: str) -> DataFrame:
+    """Write a stage read several times by later steps and read it back."""
+    path = f"{stage_dir}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class ImpressionPipeline:
     """Stages over one folder holding behaviors_* and news_* tables, built lazily."""
 
@@ -34,6 +41,7 @@ class ImpressionPipeline:
         self.top_k = top_k
         self.max_neighbors = max_neighbors
         self.run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+        self.stage_dir = new_output_dir(spark, "impression-stages")
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
         if not required and not path_exists(self.spark, table_path(self.data_dir, name)):
@@ -70,7 +78,7 @@ class ImpressionPipeline:
 
     @cached_property
     def history(self) -> DataFrame:
-        return ret.user_item_history(self.train)
+        return stored(self.spark, ret.user_item_history(self.train), self.stage_dir, "history")
 
     @cached_property
     def pool(self) -> DataFrame:
@@ -83,8 +91,12 @@ class ImpressionPipeline:
 
     @cached_property
     def itemknn_candidates(self) -> DataFrame:
+        knn = stored(self.spark, ret.itemknn_scores(self.history, self.similarity,
+                                                    top_k=self.top_k), self.stage_dir,
+                     "itemknn_scores")
         return ret.itemknn_candidates(self.history, self.similarity, self.pool, top_k=self.top_k,
-                                      popularity_top_k=self.top_k, generated_at=self.run_time)
+                                      popularity_top_k=self.top_k, generated_at=self.run_time,
+                                      knn=knn)
 
     @cached_property
     def popularity_candidates(self) -> DataFrame:

@@ -132,9 +132,12 @@ class RatingPipeline:
                            "item_similarity")
 
     def itemknn(self, aggregation: str = "sum") -> DataFrame:
+        knn = self.stored(ret.itemknn_scores(self.history, self.similarity, top_k=self.top_k,
+                                             aggregation=aggregation),
+                          f"itemknn_scores_{aggregation}")
         return ret.itemknn_candidates(self.history, self.similarity, self.pool, top_k=self.top_k,
                                       popularity_top_k=self.top_k, aggregation=aggregation,
-                                      generated_at=self.run_time)
+                                      generated_at=self.run_time, knn=knn)
 
     @cached_property
     def itemknn_candidates(self) -> DataFrame:

@@ -163,6 +163,181 @@ SELECT item_id, category, subcategory, title, coalesce(abstract, '') AS abstract
 FROM best WHERE r = 1
 """
 
+# Popularity and item-KNN candidate lists (without their run time) over the
+# train part, then the merged and evaluated forms built on them.
+_CANDIDATES = _ITEM_FEATURES + """,
+pool AS (
+  SELECT item_id, item_positive_ratio AS score,
+         row_number() OVER (ORDER BY item_positive_ratio DESC NULLS LAST,
+                                     item_rating_count DESC NULLS LAST, item_id) AS prank
+  FROM item_features QUALIFY prank <= 500),
+seen AS (SELECT DISTINCT user_id, item_id FROM train),
+users AS (SELECT DISTINCT user_id FROM train),
+pop AS (
+  SELECT u.user_id, p.item_id, p.score AS retrieval_score,
+         CAST(row_number() OVER (PARTITION BY u.user_id ORDER BY p.prank) AS INTEGER) AS "rank",
+         'popularity_v1' AS retrieval_model
+  FROM users u CROSS JOIN pool p
+  WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = u.user_id AND x.item_id = p.item_id)
+  QUALIFY "rank" <= 50),
+w AS (SELECT user_id, item_id, CAST(count(*) AS DOUBLE) AS w
+      FROM train WHERE label = 1 GROUP BY user_id, item_id),
+norms AS (SELECT item_id, sum(w * w) AS n2 FROM w GROUP BY item_id),
+dots AS (SELECT a.item_id AS i, b.item_id AS j, sum(a.w * b.w) AS dot
+         FROM w a JOIN w b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+         GROUP BY a.item_id, b.item_id),
+sim AS (
+  SELECT i AS item_id, j AS similar_item_id, round(dot / sqrt(ni.n2 * nj.n2), 9) AS similarity
+  FROM dots JOIN norms ni ON ni.item_id = i JOIN norms nj ON nj.item_id = j
+  WHERE dot / sqrt(ni.n2 * nj.n2) > 0.0
+  QUALIFY row_number() OVER (PARTITION BY i ORDER BY similarity DESC, j) <= 100),
+liked AS (SELECT DISTINCT user_id, item_id FROM train WHERE label = 1),
+fan AS (SELECT l.user_id, s.similar_item_id AS item_id, s.similarity
+        FROM liked l JOIN sim s ON s.item_id = l.item_id),
+knn_sum AS (
+  SELECT user_id, item_id, round(sum(similarity), 9) AS retrieval_score FROM fan
+  WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = fan.user_id AND x.item_id = fan.item_id)
+  GROUP BY user_id, item_id),
+knn_max AS (
+  SELECT user_id, item_id, round(max(similarity), 9) AS retrieval_score FROM fan
+  WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = fan.user_id AND x.item_id = fan.item_id)
+  GROUP BY user_id, item_id),
+top_sum AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY retrieval_score DESC, item_id)
+                 AS INTEGER) AS "rank"
+  FROM knn_sum QUALIFY "rank" <= 50),
+top_max AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY retrieval_score DESC, item_id)
+                 AS INTEGER) AS "rank"
+  FROM knn_max QUALIFY "rank" <= 50),
+knn AS (
+  SELECT user_id, item_id, retrieval_score, "rank", 'itemknn_cosine_v1' AS retrieval_model
+  FROM top_sum
+  UNION ALL
+  SELECT user_id, item_id, retrieval_score, "rank", 'fallback_popularity' FROM pop
+  WHERE user_id NOT IN (SELECT user_id FROM top_sum)),
+knn_max_all AS (
+  SELECT user_id, item_id, retrieval_score, "rank", 'itemknn_cosine_v1' AS retrieval_model
+  FROM top_max
+  UNION ALL
+  SELECT user_id, item_id, retrieval_score, "rank", 'fallback_popularity' FROM pop
+  WHERE user_id NOT IN (SELECT user_id FROM top_max))
+"""
+
+MERGE_CANDIDATES_SQL = _CANDIDATES + """,
+u AS (SELECT *, 'popularity_v1' AS src FROM pop
+      UNION ALL SELECT *, 'itemknn_cosine_v1' FROM knn)
+SELECT user_id, item_id, max(retrieval_score) AS max_retrieval_score,
+       CAST(min("rank") AS INTEGER) AS min_rank,
+       CAST(count(DISTINCT src) AS INTEGER) AS retrieval_model_count,
+       CAST(max(CASE WHEN src = 'popularity_v1' THEN 1 ELSE 0 END) AS INTEGER) AS came_from_popularity,
+       CAST(max(CASE WHEN src = 'itemknn_cosine_v1' THEN 1 ELSE 0 END) AS INTEGER) AS came_from_itemknn
+FROM u GROUP BY user_id, item_id
+"""
+
+CANDIDATE_SUMMARY_SQL = _CANDIDATES + """,
+c AS (SELECT 'popularity' AS model_name, * FROM pop
+      UNION ALL SELECT 'itemknn_cosine', * FROM knn)
+SELECT model_name, count(*) AS "rows", count(DISTINCT user_id) AS users,
+       count(DISTINCT item_id) AS items,
+       CASE WHEN count(DISTINCT user_id) = 0 THEN 0.0
+            ELSE count(*) / count(DISTINCT user_id) END AS mean_candidates_per_user,
+       count(DISTINCT CASE WHEN retrieval_model = 'fallback_popularity' THEN user_id END)
+         AS fallback_users
+FROM c GROUP BY model_name
+"""
+
+CANDIDATE_POSITIVE_HITS_SQL = _CANDIDATES + """,
+vpos AS (SELECT DISTINCT user_id, item_id FROM s WHERE split = 'valid' AND label = 1),
+tpos AS (SELECT DISTINCT user_id, item_id FROM s WHERE split = 'test' AND label = 1),
+c AS (SELECT 'popularity' AS model_name, * FROM pop
+      UNION ALL SELECT 'itemknn_cosine', * FROM knn)
+SELECT model_name, count(*) AS "rows",
+       count(v.user_id) AS valid_hits, count(t.user_id) AS test_hits,
+       count(*) FILTER (WHERE retrieval_model = 'fallback_popularity') AS fallback_rows
+FROM c LEFT JOIN vpos v USING (user_id, item_id) LEFT JOIN tpos t USING (user_id, item_id)
+GROUP BY model_name
+"""
+
+
+def _evaluation(models: str, part: str) -> str:
+    """Retrieval metrics at k 10 and 50 of the candidate tables in ``models`` (a SQL
+    union with a model_name column) against positives of ``part``."""
+    return _CANDIDATES + f""",
+c AS ({models}),
+rel AS (SELECT DISTINCT user_id, item_id FROM s WHERE split = '{part}' AND label = 1),
+nrel AS (SELECT user_id, count(*) AS n_rel FROM rel GROUP BY user_id),
+ks AS (SELECT unnest([10, 50]) AS k),
+names AS (SELECT DISTINCT model_name FROM c),
+pos AS (
+  SELECT c.model_name, c.user_id, c.item_id, c."rank",
+         row_number() OVER (PARTITION BY c.model_name, c.user_id ORDER BY c."rank", c.item_id) AS pos,
+         CASE WHEN r.user_id IS NULL THEN 0 ELSE 1 END AS hit
+  FROM c LEFT JOIN rel r USING (user_id, item_id)),
+cum AS (SELECT *, sum(hit) OVER (PARTITION BY model_name, user_id ORDER BY pos
+                                 ROWS UNBOUNDED PRECEDING) AS cum FROM pos),
+per_user AS (
+  SELECT model_name, k, user_id, sum(hit) AS hits, sum(hit * cum / pos) AS ap_sum,
+         sum(hit / log2(pos + 1)) AS dcg
+  FROM cum, ks WHERE pos <= k GROUP BY model_name, k, user_id),
+scored AS (
+  SELECT p.model_name, p.k, n.n_rel, p.hits / p.k AS precision, p.hits / n.n_rel AS recall,
+         p.ap_sum / least(n.n_rel, p.k) AS ap,
+         p.dcg / list_sum(list_transform(range(1, least(n.n_rel, p.k) + 1),
+                                         lambda i: 1.0 / log2(i + 1))) AS ndcg
+  FROM per_user p JOIN nrel n USING (user_id)),
+means AS (
+  SELECT model_name, k, avg(precision) AS precision, avg(recall) AS recall, avg(ap) AS map,
+         avg(ndcg) AS ndcg, count(*) AS users_evaluated,
+         avg(CAST(n_rel AS DOUBLE)) AS avg_rel
+  FROM scored GROUP BY model_name, k),
+best AS (SELECT model_name, item_id, min("rank") AS r FROM c GROUP BY model_name, item_id),
+cov AS (SELECT model_name, k, count(*) AS covered FROM best, ks WHERE r <= k
+        GROUP BY model_name, k),
+recu AS (SELECT model_name, count(DISTINCT user_id) AS n FROM c GROUP BY model_name),
+total AS (SELECT count(DISTINCT item_id) AS t FROM item_features)
+SELECT nm.model_name, CAST(ks.k AS INTEGER) AS k,
+       coalesce(m.precision, 0.0) AS precision, coalesce(m.recall, 0.0) AS recall,
+       coalesce(m.map, 0.0) AS map, coalesce(m.ndcg, 0.0) AS ndcg,
+       CASE WHEN total.t = 0 THEN 0.0 ELSE coalesce(cov.covered, 0) / total.t END AS coverage,
+       coalesce(m.users_evaluated, 0) AS users_evaluated,
+       coalesce(recu.n, 0) AS users_with_recommendations,
+       (SELECT count(*) FROM nrel) AS users_with_ground_truth,
+       coalesce(m.avg_rel, 0.0) AS avg_relevant_items_per_user
+FROM names nm CROSS JOIN ks CROSS JOIN total
+LEFT JOIN means m ON m.model_name = nm.model_name AND m.k = ks.k
+LEFT JOIN cov ON cov.model_name = nm.model_name AND cov.k = ks.k
+LEFT JOIN recu ON recu.model_name = nm.model_name
+"""
+
+
+_RETRIEVERS = ("SELECT 'popularity' AS model_name, * FROM pop "
+               "UNION ALL SELECT 'itemknn_cosine', * FROM knn")
+
+EVALUATE_RETRIEVAL_SQL = _evaluation(_RETRIEVERS, "valid")
+EVALUATE_RETRIEVAL_TEST_SQL = _evaluation(_RETRIEVERS, "test")
+COMPARE_ITEMKNN_AGGREGATIONS_SQL = _evaluation(
+    "SELECT 'itemknn_sum' AS model_name, * FROM knn "
+    "UNION ALL SELECT 'itemknn_max', * FROM knn_max_all", "valid")
+
+BEST_RETRIEVAL_MODEL_SQL = """
+WITH ev AS (""" + EVALUATE_RETRIEVAL_SQL + """),
+long AS (SELECT 'ndcg' AS metric, model_name, ndcg AS value FROM ev WHERE k = 10
+         UNION ALL SELECT 'map', model_name, map FROM ev WHERE k = 10)
+SELECT metric, model_name, value FROM long
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY value DESC, model_name) = 1
+"""
+
+POPULAR_FOR_REQUESTS_SQL = _CANDIDATES + """,
+req AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL)
+SELECT r.user_id, p.item_id, p.score AS retrieval_score,
+       CAST(row_number() OVER (PARTITION BY r.user_id ORDER BY p.prank) AS INTEGER) AS "rank",
+       'popularity_v1' AS retrieval_model
+FROM req r CROSS JOIN pool p
+WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = r.user_id AND x.item_id = p.item_id)
+QUALIFY "rank" <= 50
+"""
+
 # Names of the queries above, as registered.
 QUERIES = {
     "split_summary": SPLIT_SUMMARY_SQL,
@@ -175,4 +350,12 @@ QUERIES = {
     "valid_ground_truth": VALID_GROUND_TRUTH_SQL,
     "orphan_report": ORPHAN_REPORT_SQL,
     "news_catalog": NEWS_CATALOG_SQL,
+    "merge_candidates": MERGE_CANDIDATES_SQL,
+    "candidate_summary": CANDIDATE_SUMMARY_SQL,
+    "candidate_positive_hits": CANDIDATE_POSITIVE_HITS_SQL,
+    "evaluate_retrieval": EVALUATE_RETRIEVAL_SQL,
+    "evaluate_retrieval_test": EVALUATE_RETRIEVAL_TEST_SQL,
+    "compare_itemknn_aggregations": COMPARE_ITEMKNN_AGGREGATIONS_SQL,
+    "best_retrieval_model": BEST_RETRIEVAL_MODEL_SQL,
+    "popular_for_requests": POPULAR_FOR_REQUESTS_SQL,
 }

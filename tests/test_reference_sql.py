@@ -18,8 +18,16 @@ QUERY_FUNCTIONS = {
     "valid_ground_truth": offline.valid_ground_truth,
     "orphan_report": quality.orphan_report,
     "news_catalog": impressions.news_catalog,
+    "merge_candidates": offline.merge_candidates,
+    "candidate_summary": offline.candidate_summary,
+    "candidate_positive_hits": offline.candidate_positive_hits,
+    "evaluate_retrieval": offline.evaluate_retrieval,
+    "evaluate_retrieval_test": offline.evaluate_retrieval_test,
+    "compare_itemknn_aggregations": offline.compare_itemknn_aggregations,
+    "best_retrieval_model": offline.best_retrieval_model,
+    "popular_for_requests": offline.popular_for_requests,
 }
-TABLES = ["ratings", "movies", "tags", "links", "news_train", "news_valid"]
+TABLES = ["ratings", "movies", "tags", "links", "news_train", "news_valid", "rec_requests"]
 
 
 def norm(v):
