@@ -338,6 +338,61 @@ WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = r.user_id AND x.item_id
 QUALIFY "rank" <= 50
 """
 
+# Merged candidates labelled by valid-part positives, with user and item features.
+_RANKING_BASE = _CANDIDATES + """,
+u AS (SELECT *, 'popularity_v1' AS src FROM pop
+      UNION ALL SELECT *, 'itemknn_cosine_v1' FROM knn),
+merged AS (
+  SELECT user_id, item_id, max(retrieval_score) AS max_retrieval_score,
+         CAST(min("rank") AS INTEGER) AS min_rank,
+         CAST(count(DISTINCT src) AS INTEGER) AS retrieval_model_count,
+         CAST(max(CASE WHEN src = 'popularity_v1' THEN 1 ELSE 0 END) AS INTEGER)
+           AS came_from_popularity,
+         CAST(max(CASE WHEN src = 'itemknn_cosine_v1' THEN 1 ELSE 0 END) AS INTEGER)
+           AS came_from_itemknn
+  FROM u GROUP BY user_id, item_id),
+later AS (SELECT DISTINCT user_id, item_id FROM s WHERE split = 'valid' AND label = 1),
+labelled AS (
+  SELECT m.*, CAST(CASE WHEN l.user_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS target
+  FROM merged m LEFT JOIN later l USING (user_id, item_id)),
+uf AS (
+  SELECT user_id,
+         count(rating) AS user_rating_count, avg(rating) AS user_mean_rating,
+         min(rating) AS user_min_rating, max(rating) AS user_max_rating,
+         coalesce(stddev_samp(rating), 0.0) AS user_std_rating,
+         sum(label) AS user_positive_count,
+         min("timestamp") AS user_first_interaction_ts,
+         max("timestamp") AS user_last_interaction_ts,
+         CASE WHEN count(rating) = 0 THEN NULL
+              ELSE CAST(sum(label) AS DOUBLE) / count(rating) END AS user_positive_ratio,
+         max("timestamp") - min("timestamp") AS user_activity_span,
+         (max("timestamp") - min("timestamp")) / 86400.0 AS user_active_days_approx
+  FROM train GROUP BY user_id)
+"""
+
+RANKING_SET_UNSAMPLED_SQL = _RANKING_BASE + """
+SELECT k.*, uf.* EXCLUDE (user_id), itf.* EXCLUDE (item_id)
+FROM labelled k LEFT JOIN uf USING (user_id) LEFT JOIN item_features itf USING (item_id)
+"""
+
+# All positives plus the negatives with the smallest MD5 of '42:user_id:item_id'.
+BUILD_RANKING_DATASETS_SQL = _RANKING_BASE + """,
+keyed AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY target
+           ORDER BY md5(concat_ws(':', '42', CAST(user_id AS VARCHAR),
+                                  CAST(item_id AS VARCHAR)))) AS rn
+  FROM labelled),
+wanted AS (
+  SELECT CASE WHEN count(*) FILTER (WHERE target = 1) > 0
+              THEN least(count(*) FILTER (WHERE target = 0), 5 * count(*) FILTER (WHERE target = 1))
+              ELSE least(100, count(*) FILTER (WHERE target = 0)) END AS n
+  FROM labelled),
+kept AS (SELECT * EXCLUDE (rn) FROM keyed WHERE target = 1 OR rn <= (SELECT n FROM wanted))
+SELECT k.*, uf.* EXCLUDE (user_id), itf.* EXCLUDE (item_id)
+FROM kept k LEFT JOIN uf USING (user_id) LEFT JOIN item_features itf USING (item_id)
+"""
+
 # Names of the queries above, as registered.
 QUERIES = {
     "split_summary": SPLIT_SUMMARY_SQL,
@@ -358,4 +413,6 @@ QUERIES = {
     "compare_itemknn_aggregations": COMPARE_ITEMKNN_AGGREGATIONS_SQL,
     "best_retrieval_model": BEST_RETRIEVAL_MODEL_SQL,
     "popular_for_requests": POPULAR_FOR_REQUESTS_SQL,
+    "ranking_set_unsampled": RANKING_SET_UNSAMPLED_SQL,
+    "build_ranking_datasets": BUILD_RANKING_DATASETS_SQL,
 }
