@@ -10,6 +10,7 @@ from tandemrec.llm.language import predict_languages
 from tandemrec.llm.near_duplicates import near_duplicates
 from tandemrec.llm.packing import pack_documents
 from tandemrec.llm.quality import score_quality
+from tandemrec.llm.repeated_text import without_repeats
 from tandemrec.llm.secrets import KINDS, described, secret_spans
 from tandemrec.llm.toxicity import score_toxicity
 from tandemrec.sources.tables import read_table
@@ -64,3 +65,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), capacity=1024)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when passages of 200 bytes that stand elsewhere too are removed."""
+    rest = without_repeats(read_table(spark, data_dir, "documents"), length=200)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rest.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
