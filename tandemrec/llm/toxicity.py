@@ -155,7 +155,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     labels = labels.select("doc_id", "label").where("label is not null")
     if learn_from is not None:
         labels = labels.where(learn_from)
-    model = fit_toxicity(stems.join(labels.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id"))
+    # Labels may be as many as documents, so both sides are dealt out by id, whatever their size.
+    labels = labels.groupBy("doc_id").agg(F.max("label").alias("label")).hint("merge")
+    model = fit_toxicity(stems.join(labels, "doc_id"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
