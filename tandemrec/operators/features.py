@@ -58,7 +58,7 @@ def popularity_rank(stats: DataFrame, count_col: str, rank_col: str) -> DataFram
     larger = Window.orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(count_col, (F.lit(1) + F.coalesce(F.sum("_rows").over(larger), F.lit(0)))
                         .cast("int").alias(rank_col))
-    return stats.join(F.broadcast(ranks), count_col, "left")
+    return stats.join(ranks, count_col, "left")
 
 
 def item_genre_enrichment(items: DataFrame, movies: DataFrame, item_col: str = "item_id",

@@ -1,8 +1,8 @@
 """Candidate retrieval: a global popularity pool and item-to-item cosine neighbours.
 
 Plan notes
-- The pool has a fixed number of rows (``pool_size``), so it is the only table
-  that is broadcast by hint. Per-user pool lists never materialise users x pool:
+- The pool has ``pool_size`` rows; Spark broadcasts it while it is small and
+  joins it by shuffle beyond that. Per-user pool lists never materialise users x pool:
   each user only needs the first ``top_k + (pool items they have seen)`` pool
   positions, computed from a bounded array of seen pool positions.
 - Similarity pairs come from a self equi-join on user over positive weights,
@@ -23,7 +23,6 @@ from tandemrec.functions.ordering import global_top_n, rounded, top_k_per_group
 POPULARITY_MODEL = "popularity_v1"
 ITEMKNN_MODEL = "itemknn_cosine_v1"
 FALLBACK_MODEL = "fallback_popularity"
-MAX_POOL_SIZE = 100_000
 
 
 def popularity_pool(item_features: DataFrame, item_col: str = "item_id",
@@ -35,8 +34,6 @@ def popularity_pool(item_features: DataFrame, item_col: str = "item_id",
     missing = [c for c in (item_col, score_col, tie_breaker_col) if c not in item_features.columns]
     if missing:
         raise ValueError(f"missing columns for popularity ranking: {missing}")
-    if pool_size > MAX_POOL_SIZE:
-        raise ValueError(f"pool_size above {MAX_POOL_SIZE} is not broadcast-safe")
     order = [F.col(score_col).desc_nulls_last(), F.col(tie_breaker_col).desc_nulls_last(),
              F.col(item_col).asc_nulls_last()]
     top = global_top_n(item_features.select(item_col, score_col, tie_breaker_col), order,
@@ -72,7 +69,7 @@ def user_item_weights(history: DataFrame) -> DataFrame:
 def _seen_pool_positions(seen: DataFrame, pool: DataFrame) -> DataFrame:
     """Per user, the sorted pool positions of the pool items they have seen.
     The array is bounded by the pool size."""
-    ranks = F.broadcast(pool.select("item_id", F.col("popularity_rank").alias("_p")))
+    ranks = pool.select("item_id", F.col("popularity_rank").alias("_p"))
     return (seen.join(ranks, "item_id")
             .groupBy("user_id").agg(F.array_sort(F.collect_set("_p")).alias("_seen")))
 
@@ -92,8 +89,7 @@ def _pool_lists(rows: DataFrame, pool: DataFrame, top_k, keys=("user_id",)) -> D
     kept = positions.where(~F.array_contains("_seen", F.col("_p")))
     new_rank = F.col("_p") - F.size(F.filter("_seen", lambda s: s < F.col("_p")))
     kept = kept.withColumn("rank", new_rank.cast("int")).where(F.col("rank") <= F.col("_k"))
-    pool_b = F.broadcast(pool.select(F.col("popularity_rank").alias("_p"), "item_id",
-                                     "retrieval_score"))
+    pool_b = pool.select(F.col("popularity_rank").alias("_p"), "item_id", "retrieval_score")
     return kept.join(pool_b, "_p").select(*keys, "item_id", "retrieval_score", "rank")
 
 
@@ -122,7 +118,7 @@ def popular_for_users(users: DataFrame, pool: DataFrame, seen: DataFrame, top_k:
 def popularity_candidates(history: DataFrame, pool: DataFrame, top_k: int = 50,
                           model_name: str = POPULARITY_MODEL, generated_at=None) -> DataFrame:
     """Popularity lists for every train user, stamped with one run time."""
-    ranks = F.broadcast(pool.select("item_id", F.col("popularity_rank").alias("_p")))
+    ranks = pool.select("item_id", F.col("popularity_rank").alias("_p"))
     with_seen = (history.select("user_id", "item_id").join(ranks, "item_id", "left")
                  .groupBy("user_id").agg(F.array_sort(F.collect_set("_p")).alias("_seen")))
     out = _pool_lists(with_seen, pool, top_k).withColumn("retrieval_model", F.lit(model_name))

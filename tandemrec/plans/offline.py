@@ -22,9 +22,9 @@ from tandemrec.operators import interactions as inter
 from tandemrec.operators import rankers as rk
 from tandemrec.operators import retrieval as ret
 from tandemrec.operators import training_set as ts
-from tandemrec.session import completed, work_dir
+from tandemrec.session import completed, file_state, work_dir
 from tandemrec.sources.files import write_metrics
-from tandemrec.sources.tables import read_table
+from tandemrec.sources.tables import read_table, table_path
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -40,9 +40,10 @@ class RatingPipeline:
                  max_neighbors: int = 100, min_similarity: float = 0.0,
                  rows_per_bucket: int = 200_000, run_time: datetime | None = None,
                  store_stages: bool = True, reuse_dir: str | None = None,
-                 stage_dir: str | None = None):
+                 stage_dir: str | None = None, rebuild: bool = False):
         self.spark = spark
         self.reuse_dir = reuse_dir
+        self.rebuild = rebuild
         self.store_stages = store_stages
         self._stage_dir = stage_dir
         self.data_dir = data_dir
@@ -218,9 +219,9 @@ def job_interactions(p: RatingPipeline, out_dir: str) -> DataFrame:
 
 
 def store_output(p: RatingPipeline, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write a job output unless this run already stored it there; return it as stored."""
+    """Write a job output unless it is stored there and not to be rebuilt; return it as stored."""
     path = f"{out_dir}/{name}"
-    if not completed(p.spark, path):
+    if p.rebuild or not completed(p.spark, path):
         df.write.mode("overwrite").parquet(path)
     return p.spark.read.parquet(path)
 
@@ -236,20 +237,18 @@ def job_popularity(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Build, validate, then store popularity candidates and the pool."""
     from tandemrec.operators.quality import raise_on_errors, validate_candidates
 
+    raise_on_errors(validate_candidates(p.popularity_candidates, "popularity"))
     store_output(p, p.pool, out_dir, "popularity_pool")
-    stored = store_output(p, p.popularity_candidates, out_dir, "popularity_candidates")
-    raise_on_errors(validate_candidates(stored, "popularity"))
-    return stored
+    return store_output(p, p.popularity_candidates, out_dir, "popularity_candidates")
 
 
 def job_itemknn(p: RatingPipeline, out_dir: str) -> DataFrame:
-    """Store similarities, then validated item-KNN candidates with their fallback."""
+    """Validate item-KNN candidates with their fallback, then store them and the similarities."""
     from tandemrec.operators.quality import raise_on_errors, validate_candidates
 
+    raise_on_errors(validate_candidates(p.itemknn_candidates, "itemknn_cosine"))
     store_output(p, p.similarity, out_dir, "item_similarity")
-    stored = store_output(p, p.itemknn_candidates, out_dir, "itemknn_candidates")
-    raise_on_errors(validate_candidates(stored, "itemknn_cosine"))
-    return stored
+    return store_output(p, p.itemknn_candidates, out_dir, "itemknn_candidates")
 
 
 def job_evaluate(p: RatingPipeline, out_dir: str) -> DataFrame:
@@ -461,16 +460,16 @@ def ranker_metrics_unsampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_validate(p: RatingPipeline, out_dir: str) -> DataFrame:
-    """Check the raw tables; stop on the first error."""
+    """Check the raw tables. The report is stored when it holds no error, so a failed check is made again."""
     from tandemrec.operators.quality import raise_on_errors, validate_raw_tables
-    from tandemrec.sources.tables import read_tables
+    from tandemrec.sources.tables import read_as_stored
 
-    findings = validate_raw_tables(read_tables(p.spark, p.data_dir,
-                                               ("ratings", "movies", "tags", "links")))
+    findings = validate_raw_tables(read_as_stored(p.spark, p.data_dir,
+                                                  ("ratings", "movies", "tags", "links")))
+    findings = p.spark.createDataFrame(findings.collect(), findings.schema)  # a row for each check
+    raise_on_errors(findings)
     findings.write.mode("overwrite").parquet(f"{out_dir}/raw_table_checks")
-    stored = p.spark.read.parquet(f"{out_dir}/raw_table_checks")
-    raise_on_errors(stored)
-    return stored
+    return findings
 
 
 # Offline steps in order: name, job, and the outputs that mark the step as done.
@@ -494,7 +493,8 @@ def run_steps(spark: SparkSession, data_dir: str, out_dir: str, skip_existing: b
     """Run the offline steps in order into ``out_dir``. A step whose outputs all
     committed is skipped; outputs are checked after each step; each step's
     status and duration are appended to ``out_dir/step_status``. A failure stops
-    the run unless ``continue_on_failure``. Outputs are written with overwrite,
+    the run unless ``continue_on_failure``. Without ``skip_existing`` every table is
+    computed anew from the raw tables, and none is read from ``out_dir``. Outputs are written with overwrite,
     so a run restarted after a stop rewrites a half-written step and adds no
     row twice."""
     import time
@@ -502,7 +502,8 @@ def run_steps(spark: SparkSession, data_dir: str, out_dir: str, skip_existing: b
     from tandemrec.functions.frames import literal_frame
 
     run_id = uuid.uuid4().hex[:12]
-    p = RatingPipeline(spark, data_dir, reuse_dir=out_dir)
+    p = RatingPipeline(spark, data_dir, reuse_dir=out_dir if skip_existing else None,
+                       rebuild=not skip_existing)
     report = []
     for name, job, outputs in (steps or OFFLINE_STEPS):
         started = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -531,12 +532,15 @@ def run_steps(spark: SparkSession, data_dir: str, out_dir: str, skip_existing: b
 
 def run_offline_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All offline steps from raw ratings to ranker metrics; returns the retrieval
-    metrics the run stored. The output folder is derived from the input folder, so
-    a second call resumes (skips the steps already stored)."""
+    metrics the run stored. The output folder is named after the input's files, their
+    sizes and times, and does not depend on the session: a later call resumes, and
+    changed input starts anew."""
     import hashlib
 
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    out_dir = f"{work_dir(spark)}/tandemrec/offline-{key}"
+    inputs = [file_state(spark, table_path(data_dir, t)) for t in ("ratings", "movies", "tags", "links")]
+    key = hashlib.sha1(repr((data_dir, inputs)).encode()).hexdigest()[:12]
+    shared = work_dir(spark).rpartition("/")[0]  # each session has its own folder below
+    out_dir = f"{shared}/tandemrec-offline-{key}"
     report = run_steps(spark, data_dir, out_dir)
     failed = [r for r in report if r["status"] == "failed"]
     if failed:

@@ -28,6 +28,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def read_responses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored responses with their ``batch_id``; none if no request was accepted so far."""
+    schema = (f"request_id string, user_id long, items {sv.ITEM_TYPE}, model_version string, "
+              "fallback_used boolean, scoring_mode string, warnings array<string>, batch_id int")
+    return spark.read.schema(schema).parquet(f"{out_dir}/responses")
+
+
 def serve_batch(requests: DataFrame, p: RatingPipeline, model=None, features=None,
                 fills=None) -> DataFrame:
     """Responses for one batch of raw requests; with a model, candidates are re-scored
@@ -53,7 +60,7 @@ def log_batch(resp: DataFrame, requests: DataFrame, out_dir: str, batch_id: int,
     """Write responses first, then the request log and the ranked-item log."""
     acc = sv.accepted_requests(requests)
     write_batch(resp, f"{out_dir}/responses", batch_id)
-    stored = resp.sparkSession.read.parquet(f"{out_dir}/responses").where(
+    stored = read_responses(resp.sparkSession, out_dir).where(
         F.col("batch_id") == batch_id).drop("batch_id")
     write_batch(sv.request_log(stored, acc, created_at), f"{out_dir}/request_log", batch_id)
     write_batch(sv.ranked_log(stored, created_at), f"{out_dir}/ranked_log", batch_id)
@@ -64,7 +71,7 @@ def job_recommend(p: RatingPipeline, requests: DataFrame, out_dir: str, batch_id
     created_at = datetime.now(timezone.utc).replace(tzinfo=None)
     resp = serve_batch(requests, p, model, features, fills)
     log_batch(resp, requests, out_dir, batch_id, created_at)
-    return (p.spark.read.parquet(f"{out_dir}/responses")
+    return (read_responses(p.spark, out_dir)
             .where(F.col("batch_id") == batch_id).drop("batch_id"))
 
 

@@ -46,6 +46,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tandemrec-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -62,3 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def file_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of the file at ``path``, or of each file in that folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                  for f in (fs.listStatus(hpath) if fs.exists(hpath) else []))

@@ -24,3 +24,14 @@ def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFram
     if unknown:
         raise KeyError(f"unknown tables: {unknown}")
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    """Read tables with only those declared columns that their files really have, so that
+    a missing column can be noticed."""
+    tables = {}
+    for name in names:
+        found = spark.read.parquet(table_path(data_dir, name)).columns
+        table = read_table(spark, data_dir, name)
+        tables[name] = table.select(*[c for c in table.columns if c in found])
+    return tables

@@ -72,7 +72,8 @@ def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     ``summarise``, the daily counts of the days a batch touched are recomputed
     from the accepted log and replaced. Returns the accepted log."""
     events = _source(spark, source_dir, FEEDBACK_EVENTS, file_glob, max_files_per_trigger)
-    events = events.select("*", F.col("_metadata.file_path").alias("_file"),
+    events = events.select("*", F.col("_metadata.file_modification_time").alias("_time"),
+                           F.col("_metadata.file_path").alias("_file"),
                            F.col("_metadata.row_index").alias("_row"))
     accepted_path = f"{out_dir}/feedback_log"
     rejected_path = f"{out_dir}/feedback_rejected"
@@ -81,8 +82,8 @@ def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        arrivals = batch.withColumn("_arrival", F.struct(F.col("_file").alias("f"),
-                                                         F.col("_row").alias("r"))).drop("_file", "_row")
+        arrivals = batch.withColumn("_arrival", F.struct("_time", "_file", "_row")).drop(
+            "_time", "_file", "_row")
         known = _earlier(s, ids_path, batch_id)
         validated = fb.validate_events(arrivals, known)
         _write_batch(fb.accepted(validated), accepted_path, batch_id)
@@ -109,7 +110,8 @@ def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
         return spark.read.parquet(summary_path).select(
             F.col("event_day").cast("date"), "event_type", "events", "users", "items",
             "mean_event_value")
-    return spark.read.parquet(accepted_path).drop("batch_id")
+    schema = f"{fb.LOG_SCHEMA}, batch_id int"
+    return spark.read.schema(schema).parquet(accepted_path).drop("batch_id")
 
 
 def stream_requests(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -118,7 +120,7 @@ def stream_requests(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     """Serve request files as they arrive. A request id served in an earlier batch
     is dropped; each batch's responses are written before its logs. Returns all
     responses."""
-    from tandemrec.plans.serving import log_batch, serve_batch
+    from tandemrec.plans.serving import log_batch, read_responses, serve_batch
 
     requests = _source(spark, source_dir, REQUESTS, file_glob, max_files_per_trigger)
     served_ids = f"{out_dir}/served_ids"
@@ -138,4 +140,4 @@ def stream_requests(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     writer = (requests.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))
     _run(writer)
-    return spark.read.parquet(f"{out_dir}/responses").drop("batch_id")
+    return read_responses(spark, out_dir).drop("batch_id")
