@@ -59,6 +59,25 @@ def segments_of(text: bytes, length: int) -> list[tuple[int, int, int, int, int]
     return out
 
 
+def telling_columns(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns that tell the rows apart, and in each the first row with the same value.
+
+    Where the same rows agree in a stretch of such columns, its first and last
+    one say enough. A stretch has ``GRAM`` columns at most, so no window fits in.
+    """
+    columns = np.flatnonzero((rows != rows[0]).any(axis=0))
+    some = rows[:, columns]
+    order = np.argsort(some, axis=0, kind="stable")
+    ranked = np.take_along_axis(some, order, 0)
+    new = np.r_[np.ones((1, len(columns)), bool), ranked[1:] != ranked[:-1]]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(rows))[:, None], 0), axis=0)
+    same = np.empty_like(order)
+    np.put_along_axis(same, order, np.take_along_axis(order, first, 0), 0)
+    change = (same[:, 1:] != same[:, :-1]).any(axis=0) | (columns[1:] // GRAM != columns[:-1] // GRAM)
+    keep = np.r_[True, change] | np.r_[change, True] if len(columns) else np.zeros(0, bool)
+    return columns[keep], same[:, keep]
+
+
 def repeated_starts(texts: list[bytes], anchors: list[int], length: int) -> list[list[tuple[int, int]]]:
     """For each of several different texts, the parts that a repeated window covers.
 
@@ -71,9 +90,9 @@ def repeated_starts(texts: list[bytes], anchors: list[int], length: int) -> list
     offsets = [length - at for at in anchors]
     for row, text, offset in zip(rows, texts, offsets):
         row[offset:offset + len(text)] = np.frombuffer(text, np.uint8)
-    columns = np.flatnonzero((rows != rows[0]).any(axis=0))
+    columns, names = telling_columns(rows)
     v = len(columns)
-    names = rows[:, columns] + len(texts) + np.arange(v) * (256 + len(texts)) + 1
+    names = names + np.arange(v) * len(texts) + 1
     symbols = np.hstack([names, np.zeros((len(texts), 1), np.int64)]).ravel().tolist()
     order = suffix_order(symbols)
     common = np.array(common_prefixes(symbols, order) + [0])
