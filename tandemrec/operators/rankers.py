@@ -51,11 +51,47 @@ def fill_values(train: DataFrame, features: list[str], approximate: bool = False
         aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c)
                 for c in features]
     else:
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in features]
+        return exact_medians(train, features)
     row = train.agg(*aggs).first()
     return {c: float(row[c]) if row[c] is not None else 0.0 for c in features}
 
 
+def exact_medians(df: DataFrame, columns: list[str], margin: float = 2e-4) -> dict[str, float]:
+    """Exact median of each column's non-null values, 0.0 when there are none.
+
+    Approximate quantiles bracket each median. What lies below a bracket is
+    counted, and only the distinct values inside it are put in order, so no task
+    holds a column. A median outside its bracket is searched again in a wider one.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
+    places = range(len(columns))
+    around = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    found = values.agg(*[F.percentile_approx(f"v{i}", around, 10_000).alias(f"v{i}") for i in places]).first()
+    low = {i: found[i][0] for i in places if found[i]}
+    high = {i: found[i][1] for i in places if found[i]}
+    medians = {c: 0.0 for i, c in enumerate(columns) if i not in low}
+    if not low:
+        return medians
+    sizes = values.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in low],
+                       *[F.count_if(F.col(f"v{i}") < F.lit(low[i])).alias(f"b{i}") for i in low]).first()
+    inside = F.array(*[F.when(F.col(f"v{i}").between(low[i], high[i]),
+                              F.struct(F.lit(i).alias("place"), F.col(f"v{i}").alias("value"))) for i in low])
+    counts = values.select(F.inline(F.filter(inside, lambda v: v.isNotNull()))).groupBy("place", "value").count()
+    middle = F.create_map(*[F.lit(x) for i in low for x in (i, float(sizes[f"n{i}"] - 1) / 2 - sizes[f"b{i}"])])
+    upto = F.sum("count").over(Window.partitionBy("place").orderBy("value"))
+    # Values are numbered from 0; of an even number of values the two around the middle count.
+    near = (counts.withColumns({"upto": upto, "middle": middle[F.col("place")]})
+            .where((F.ceil("middle") >= F.col("upto") - F.col("count")) & (F.floor("middle") < F.col("upto")))
+            .groupBy("place").agg(F.min("value").alias("a"), F.max("value").alias("b"),
+                                  F.min(F.col("upto") - F.col("count")).alias("first"), F.max("upto").alias("end"),
+                                  F.first("middle").alias("middle")))
+    for r in near.collect():
+        if r["first"] <= r["middle"] - r["middle"] % 1 and r["middle"] <= r["end"] - 1:
+            medians[columns[r["place"]]] = 0.5 * r["a"] + 0.5 * r["b"]
+    left = [c for c in columns if c not in medians]
+    return medians | (exact_medians(df, left, max(margin * 10, 2e-4)) if left else {})
+
+
 def fill_values_frame(spark, features: list[str], fills: dict[str, float]) -> DataFrame:
     from tandemrec.functions.frames import literal_frame
 
@@ -213,3 +249,22 @@ def model_features(model: PipelineModel) -> list[str]:
             return [c[len(PREFIX):] for c in stage.getInputCols()]
     stmt = model.stages[0].getStatement()
     return re.findall(r"AS `" + PREFIX + r"([^`]*)`", stmt)
+
+
+def model_fills(model: PipelineModel) -> dict[str, float]:
+    """Fill values of a stored ranker, by feature."""
+    found = re.findall(r"coalesce\(CAST\(`([^`]*)` AS DOUBLE\), CAST\((\S+) AS DOUBLE\)\)",
+                       model.stages[0].getStatement())
+    return {name: float(value) for name, value in found}
+
+
+def importance_report(spark, logistic: PipelineModel, boosted: PipelineModel) -> DataFrame:
+    """Per feature, its standardised logistic coefficient and its share in what the trees
+    gained from their splits; 0 for a model that was fitted on one class."""
+    from tandemrec.functions.frames import literal_frame
+
+    features = model_features(logistic)
+    weights = getattr(logistic.stages[-1], "coefficients", [0.0] * len(features))
+    shares = getattr(boosted.stages[-1], "featureImportances", [0.0] * len(features))
+    return literal_frame(spark, [(c, float(weights[i]), float(shares[i])) for i, c in enumerate(features)],
+                         "feature string, logreg_coefficient double, boosted_importance double")

@@ -77,18 +77,14 @@ def _seen_pool_positions(seen: DataFrame, pool: DataFrame) -> DataFrame:
 def _pool_lists(rows: DataFrame, pool: DataFrame, top_k, keys=("user_id",)) -> DataFrame:
     """Expand each row to the pool positions that survive its seen filter, ranked 1..n.
 
-    Position p is kept when unseen; its new rank is p minus the seen positions
-    before it. Only positions up to ``top_k + |seen|`` can qualify. ``top_k`` is
-    an int or a per-row column (for per-request list lengths).
+    The first ``top_k`` unseen positions lie among the first ``top_k + |seen|``.
+    ``top_k`` is an int or a per-row column (for per-request list lengths).
     """
     k = F.lit(top_k) if isinstance(top_k, int) else top_k
     seen = F.coalesce(F.col("_seen"), F.array().cast("array<int>"))
-    u = rows.select(*keys, seen.alias("_seen"), k.alias("_k"))
-    positions = u.select(*keys, "_seen", "_k", F.explode(
-        F.sequence(F.lit(1), F.size("_seen") + F.col("_k"))).alias("_p"))
-    kept = positions.where(~F.array_contains("_seen", F.col("_p")))
-    new_rank = F.col("_p") - F.size(F.filter("_seen", lambda s: s < F.col("_p")))
-    kept = kept.withColumn("rank", new_rank.cast("int")).where(F.col("rank") <= F.col("_k"))
+    unseen = F.array_except(F.sequence(F.lit(1), F.size(seen) + k), seen)
+    kept = (rows.select(*keys, F.posexplode(F.slice(unseen, F.lit(1), k)).alias("_at", "_p"))
+            .withColumn("rank", F.col("_at") + 1))
     pool_b = pool.select(F.col("popularity_rank").alias("_p"), "item_id", "retrieval_score")
     return kept.join(pool_b, "_p").select(*keys, "item_id", "retrieval_score", "rank")
 
@@ -216,7 +212,7 @@ def itemknn_candidates(history: DataFrame, similarity: DataFrame, pool: DataFram
 
 
 def candidate_summary(candidates: dict[str, DataFrame], approximate: bool = False,
-                      rsd: float = 0.01) -> DataFrame:
+                      rsd: float = 0.004) -> DataFrame:
     """Rows, users, items, mean list length and fallback users per candidate table."""
     out = None
     for name, cands in candidates.items():

@@ -5,9 +5,8 @@ negatives: those with the smallest MD5 digest of ``'seed:user_id:item_id'``.
 The digest order is a fixed hash order, so the draw does not depend on
 partitioning. The exact bottom-N is found without a global sort: negatives are
 counted per 4-hex-digit digest prefix (at most 65,536 small counts reach the
-driver), every prefix below the cut prefix is kept whole, and only rows of the
-cut prefix are numbered. MD5 is uniform, so that prefix holds about
-``n_neg / 65536`` rows.
+driver), every prefix below the cut prefix is kept whole, and the cut prefix is
+refined by its next digits until few enough rows are left to number.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ SOURCE_FLAGS = {POPULARITY_SOURCE: "came_from_popularity", ITEMKNN_SOURCE: "came
 MERGED_COLUMNS = ["user_id", "item_id", "max_retrieval_score", "min_rank",
                   "retrieval_model_count", "came_from_popularity", "came_from_itemknn"]
 PREFIX_DIGITS = 4
+#: Rows that one task numbers at most, unless their digests are equal.
+NUMBERED_ROWS = 100_000
 
 
 def merge_candidates(candidate_tables: dict[str, DataFrame],
@@ -85,6 +86,16 @@ def sampling_key(seed: int) -> F.Column:
                              F.col("item_id").cast("string")))
 
 
+def _cut(counts: list[tuple[str, int]], wanted: int) -> tuple[str, int, int]:
+    """The prefix that holds row number ``wanted``, the rows before it and the rows in it."""
+    before = 0
+    for prefix, n in counts:
+        if before + n >= wanted:
+            return prefix, before, n
+        before += n
+    raise ValueError(f"fewer than {wanted} rows")
+
+
 def sample_negatives(ranking: DataFrame, target_col: str = "target",
                      negative_to_positive_ratio: int = 5, random_seed: int = 42,
                      keep_all_positives: bool = True, no_positive_negatives: int = 100
@@ -108,15 +119,16 @@ def sample_negatives(ranking: DataFrame, target_col: str = "target",
     elif wanted == 0:
         kept_neg = negatives.where(F.lit(False))
     else:
-        running, cut_prefix, before = 0, None, 0
-        for prefix, n in neg_counts:
-            if running + n >= wanted:
-                cut_prefix, before = prefix, running
-                break
-            running += n
-        whole = negatives.where(F.col("_prefix") < F.lit(cut_prefix))
+        cut_prefix, before, size = _cut(neg_counts, wanted)
+        while size > NUMBERED_ROWS and len(cut_prefix) < 32:
+            longer = F.substring("_key", 1, len(cut_prefix) + PREFIX_DIGITS)
+            inside = (negatives.where(F.col("_key").startswith(cut_prefix))
+                      .groupBy(longer.alias("_p")).count().collect())
+            cut_prefix, skipped, size = _cut(sorted((r["_p"], r["count"]) for r in inside), wanted - before)
+            before += skipped
+        whole = negatives.where(F.substring("_key", 1, len(cut_prefix)) < F.lit(cut_prefix))
         w = Window.partitionBy("_prefix").orderBy("_key")
-        partial = (negatives.where(F.col("_prefix") == F.lit(cut_prefix))
+        partial = (negatives.where(F.col("_key").startswith(cut_prefix))
                    .withColumn("_r", F.row_number().over(w))
                    .where(F.col("_r") <= F.lit(wanted - before)).drop("_r"))
         kept_neg = whole.unionByName(partial)
@@ -127,13 +139,15 @@ def sample_negatives(ranking: DataFrame, target_col: str = "target",
 def ranking_dataset(candidates: DataFrame, future_interactions: DataFrame,
                     user_features: DataFrame | None, item_features: DataFrame | None,
                     positive_label: int = 1, negative_to_positive_ratio: int = 5,
-                    random_seed: int = 42, apply_negative_sampling: bool = True) -> DataFrame:
+                    random_seed: int = 42, apply_negative_sampling: bool = True,
+                    store=lambda labelled: labelled) -> DataFrame:
     """Label merged candidates with later positives, optionally sample negatives, then
     join features. Sampling runs before the joins; with unique feature keys the
-    rows are the same as sampling after them."""
+    rows are the same as sampling after them. Sampling reads the labelled rows several
+    times; ``store`` may write them and return them as stored."""
     labelled = label_candidates(candidates, future_positives(future_interactions, positive_label))
     if apply_negative_sampling:
-        labelled = sample_negatives(labelled, negative_to_positive_ratio=negative_to_positive_ratio,
+        labelled = sample_negatives(store(labelled), negative_to_positive_ratio=negative_to_positive_ratio,
                                     random_seed=random_seed)
     return join_features(labelled, user_features, item_features)
 

@@ -40,10 +40,12 @@ class RatingPipeline:
                  max_neighbors: int = 100, min_similarity: float = 0.0,
                  rows_per_bucket: int = 200_000, run_time: datetime | None = None,
                  store_stages: bool = True, reuse_dir: str | None = None,
-                 stage_dir: str | None = None, rebuild: bool = False):
+                 stage_dir: str | None = None, rebuild: bool = False,
+                 apply_negative_sampling: bool = True):
         self.spark = spark
         self.reuse_dir = reuse_dir
         self.rebuild = rebuild
+        self.apply_negative_sampling = apply_negative_sampling
         self.store_stages = store_stages
         self._stage_dir = stage_dir
         self.data_dir = data_dir
@@ -56,7 +58,7 @@ class RatingPipeline:
         self.rows_per_bucket = rows_per_bucket
         self.run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
 
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
+    def stored(self, df: DataFrame, name: str, partition_by=()) -> DataFrame:
         """Write a stage that later steps read several times to the shared work folder
         and read it back, so it is computed once and its lineage ends there."""
         if self.reuse_dir and completed(self.spark, f"{self.reuse_dir}/{name}"):
@@ -67,7 +69,7 @@ class RatingPipeline:
             self._stage_dir = new_output_dir(self.spark, "stages")
         path = f"{self._stage_dir}/{name}"
         if not completed(self.spark, path):
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.parquet(path)
 
     # raw tables
@@ -86,11 +88,15 @@ class RatingPipeline:
 
     @cached_property
     def split(self) -> inter.Split:
+        """The time split, stored by part: later stages read only the files of their part."""
         if self.reuse_dir and completed(self.spark, f"{self.reuse_dir}/interactions"):
             return inter.Split.from_stored(self.spark.read.parquet(f"{self.reuse_dir}/interactions"))
         tr, va, te = self.split_sizes
-        return inter.temporal_split(self.interactions, train_size=tr, valid_size=va,
-                                    test_size=te, rows_per_bucket=self.rows_per_bucket)
+        split = inter.temporal_split(self.interactions, train_size=tr, valid_size=va,
+                                     test_size=te, rows_per_bucket=self.rows_per_bucket)
+        if not self.store_stages:
+            return split
+        return inter.Split.from_stored(self.stored(split.full, "interactions", ["split"]))
 
     @property
     def train(self) -> DataFrame:
@@ -168,9 +174,13 @@ class RatingPipeline:
                                                 ts.ITEMKNN_SOURCE: self.itemknn_candidates}),
                            "merged_candidates")
 
-    def ranking_set(self, part: str, sampled: bool = True) -> DataFrame:
-        return ts.ranking_dataset(self.merged, self.split.part(part), self.user_features,
-                                  self.item_features, apply_negative_sampling=sampled)
+    def ranking_set(self, part: str, sampled: bool | None = None) -> DataFrame:
+        """Candidates labelled by ``part``, with features. Without ``sampled``, the pipeline's
+        ``apply_negative_sampling`` decides, for the training and the validation set alike."""
+        return ts.ranking_dataset(
+            self.merged, self.split.part(part), self.user_features, self.item_features,
+            apply_negative_sampling=self.apply_negative_sampling if sampled is None else sampled,
+            store=lambda labelled: self.stored(labelled, f"labelled_{part}"))
 
     @cached_property
     def training_set(self) -> DataFrame:
@@ -214,15 +224,14 @@ class RatingPipeline:
 
 def job_interactions(p: RatingPipeline, out_dir: str) -> DataFrame:
     """Raw ratings to labelled parts, stored as one table partitioned by split."""
-    p.split.full.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/interactions")
-    return p.spark.read.parquet(f"{out_dir}/interactions")
+    return store_output(p, p.split.full, out_dir, "interactions", ["split"])
 
 
-def store_output(p: RatingPipeline, df: DataFrame, out_dir: str, name: str) -> DataFrame:
+def store_output(p: RatingPipeline, df: DataFrame, out_dir: str, name: str, partition_by=()) -> DataFrame:
     """Write a job output unless it is stored there and not to be rebuilt; return it as stored."""
     path = f"{out_dir}/{name}"
     if p.rebuild or not completed(p.spark, path):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return p.spark.read.parquet(path)
 
 
@@ -264,8 +273,8 @@ def job_evaluate(p: RatingPipeline, out_dir: str) -> DataFrame:
 
 def prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled interactions with their time-split part, as stored by the job."""
-    return job_interactions(RatingPipeline(spark, data_dir),
-                            new_output_dir(spark, "interactions"))
+    out_dir = new_output_dir(spark, "interactions")
+    return job_interactions(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,6 +451,15 @@ def score_validation_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.scored(p.logistic, p.validation_set)
 
 
+def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature weighs in both rankers, read from the models as stored for serving."""
+    p = RatingPipeline(spark, data_dir)
+    out_dir = new_output_dir(spark, "models")
+    rk.save_model(p.logistic, f"{out_dir}/logreg")
+    rk.save_model(p.boosted, f"{out_dir}/catboost")
+    return rk.importance_report(spark, rk.load_model(f"{out_dir}/logreg"), rk.load_model(f"{out_dir}/catboost"))
+
+
 def boosted_ranker_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation set scored and ranked by the boosted ranker."""
     p = RatingPipeline(spark, data_dir)

@@ -88,9 +88,9 @@ def recommend_ranked_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_output_dir(spark, "ranked-serving")
     rk.save_model(p.logistic, f"{out_dir}/model")
     model = rk.load_model(f"{out_dir}/model")
-    features = rk.model_features(model)
     requests = read_table(spark, data_dir, "rec_requests")
-    return job_recommend(p, requests, out_dir, model=model, features=features, fills=p.fills)
+    return job_recommend(p, requests, out_dir, model=model, features=rk.model_features(model),
+                         fills=rk.model_fills(model))
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +173,12 @@ def accepted_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.accepted(fb.validate_events(events))
 
 
+def feedback_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feedback events per day and reason."""
+    events = fb.with_arrival(read_table(spark, data_dir, "feedback_events"))
+    return fb.rejection_summary(fb.validate_events(events))
+
+
 def feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.daily_summary(accepted_feedback(spark, data_dir))
 

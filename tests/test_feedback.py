@@ -35,6 +35,8 @@ def test_validation_rules(spark):
     assert reasons[("a", "like")] == "duplicate_feedback_id"
     acc = fb.accepted(v)
     assert sorted(r.feedback_id for r in acc.collect()) == ["a", "g"]
+    assert {(r.reason, r.events) for r in fb.rejection_summary(v).collect()} == {
+        ("invalid_event_type", 2), ("missing_id", 1), ("invalid_metadata", 2), ("duplicate_feedback_id", 1)}
 
 
 def test_ids_from_earlier_batches_are_duplicates(spark):

@@ -10,6 +10,18 @@ def test_median_fill_is_exact(spark):
     assert rk.fill_values(df, ["a", "b"]) == {"a": 2.0, "b": 0.0}
 
 
+def test_medians_equal_those_of_sorted_columns(spark):
+    rng = np.random.default_rng(3)
+    columns = {"even": rng.normal(size=2000), "ties": rng.integers(0, 3, 2000).astype(float),
+               "two": np.repeat([1.0, 2.0], 1000), "same": np.full(2000, 7.5)}
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values())],
+                               ", ".join(f"{c} double" for c in columns))
+    for part in (df, df.where("even > 0.1"), df.limit(3)):
+        wanted = part.agg(*[F.median(c).alias(c) for c in columns]).first().asDict()
+        assert rk.fill_values(part, list(columns)) == wanted
+    assert rk.exact_medians(df, ["even"], margin=0.0) == rk.exact_medians(df, ["even"])
+
+
 def newton_logistic(x, y):
     """Minimise 0.5|w|^2 + sum log(1 + exp(-y(w.x + b))) with an unpenalised intercept."""
     z = np.hstack([x, np.ones((len(x), 1))])
@@ -57,6 +69,7 @@ def test_saved_model_scores_the_same(spark, tmp_path):
     rk.save_model(fitted, str(tmp_path / "m"))
     loaded = rk.load_model(str(tmp_path / "m"))
     assert rk.model_features(loaded) == feats
+    assert rk.model_fills(loaded) == fitted.fills
     a = sorted((r.item_id, round(r.ranking_score, 12)) for r in rk.score(fitted.model, df).collect())
     b = sorted((r.item_id, round(r.ranking_score, 12)) for r in rk.score(loaded, df).collect())
     assert a == b
@@ -66,6 +79,8 @@ def test_boosted_ranker_learns_planted_signal(spark):
     rows = [(i % 10, i, int(i % 4 == 0), float(i % 4 == 0) + 0.1 * (i % 3)) for i in range(200)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, target int, signal double")
     fitted = rk.fit_boosted(df, ["signal"], {"signal": 0.0}, max_iter=5, max_depth=2)
+    report = rk.importance_report(spark, rk.fit_logistic(df, ["signal"], {"signal": 0.0}).model, fitted.model).first()
+    assert report.logreg_coefficient > 0 and report.boosted_importance == pytest.approx(1.0)
     ranked = rk.rank_by_score(rk.score(fitted.model, df))
     per_user = (ranked.groupBy("user_id")
                 .agg(F.max(F.when(F.col("target") == 1, F.col("model_rank"))).alias("last_pos"),

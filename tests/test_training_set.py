@@ -31,3 +31,11 @@ def test_sampling_does_not_depend_on_partitioning(spark):
     a = sorted(r.item_id for r in ts.sample_negatives(df.repartition(1)).collect())
     b = sorted(r.item_id for r in ts.sample_negatives(df.repartition(9)).collect())
     assert a == b and len(a) == 42
+
+
+def test_cut_prefix_is_refined(spark, monkeypatch):
+    df = labelled(spark, 7, 500)
+    whole = sorted(ts.sample_negatives(df).collect())
+    monkeypatch.setattr(ts, "PREFIX_DIGITS", 1)
+    monkeypatch.setattr(ts, "NUMBERED_ROWS", 2)
+    assert sorted(ts.sample_negatives(df).collect()) == whole
