@@ -30,6 +30,13 @@ def prepare_impressions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_impressions(spark, _files(data_dir, "behaviors_train"), out, ckpt)
 
 
+def impression_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of both impression logs."""
+    out, ckpt = _dirs(spark, "impression-summary-stream")
+    logs = [_files(data_dir, name) for name in ("behaviors_train", "behaviors_valid")]
+    return jobs.stream_impression_summaries(spark, logs, out, ckpt)
+
+
 def ingest_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "feedback-stream")
     return jobs.stream_feedback(spark, _files(data_dir, "feedback_events"), out, ckpt)

@@ -13,6 +13,7 @@ rewrites the same rows instead of adding them twice.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,18 @@ def stream_impressions(spark: SparkSession, source_dir: str, out_dir: str, check
     return spark.read.parquet(out_dir)
 
 
+def stream_impression_summaries(spark: SparkSession, source_dirs: list[str], out_dir: str, checkpoint_dir: str,
+                                file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+                                ) -> DataFrame:
+    """Summarise the rows of several impression logs as their files arrive, appended to
+    ``out_dir`` through the exactly-once file sink."""
+    logs = [_source(spark, d, BEHAVIORS, file_glob, max_files_per_trigger) for d in source_dirs]
+    summaries = imp.impression_summary(reduce(DataFrame.unionByName, logs))
+    _run(summaries.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+         .outputMode("append").option("path", out_dir))
+    return spark.read.schema(summaries.schema).parquet(out_dir)
+
+
 def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                     summarise: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tandemrec.operators import feedback as fb
+from tandemrec.operators import impressions as imp
 from tandemrec.sources.schemas import BEHAVIORS, FEEDBACK_EVENTS
 from tandemrec.streaming import jobs
 
@@ -53,3 +54,15 @@ def test_impression_stream_restart_adds_no_rows(spark, tmp_path):
     got = jobs.stream_impressions(spark, str(tmp_path / "in"), out, ckpt)
     assert sorted((r.impression_id, r.item_id, r.label) for r in got.collect()) == [
         (1, "N1", 1), (1, "N2", 0), (2, "N3", 1)]
+
+
+def test_summary_stream_restart_equals_batch(spark, tmp_path):
+    rows = [(1, "U1", "no time", None, "N1-1 N2-0"), (2, "U2", "2024-11-14T08:00:00", "N1", None)]
+    write_file(spark, rows[:1], BEHAVIORS, tmp_path / "a", "b1")
+    write_file(spark, rows[:1], BEHAVIORS, tmp_path / "b", "b1")
+    args = (spark, [str(tmp_path / d / "in") for d in "ab"], str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert jobs.stream_impression_summaries(*args).count() == 2
+    write_file(spark, rows[1:], BEHAVIORS, tmp_path / "b", "b2")
+    jobs.stream_impression_summaries(*args)
+    expected = imp.impression_summary(spark.createDataFrame([rows[0], *rows], BEHAVIORS))
+    assert sorted(map(str, jobs.stream_impression_summaries(*args).collect())) == sorted(map(str, expected.collect()))
