@@ -107,6 +107,8 @@ def temporal_split(df: DataFrame, timestamp_col: str = "timestamp",
 
     Raises when the sizes do not sum to 1, when there are fewer than 3 rows or
     when a part would be empty. Rows equal in every column are interchangeable.
+    ``max_buckets`` bounds what the driver counts; a bucket that holds a cut is
+    numbered on one task for each ``rows_per_bucket`` rows, however large it is.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -205,14 +207,13 @@ def _number_cut_rows(spark, df, cut_buckets, in_bucket, offsets, counts, order_c
     frozen = collapsed.repartitionByRange(partitions, *sort_keys).checkpoint(eager=True)
     frozen = frozen.withColumn("_pid", F.spark_partition_id())
     per_part = (frozen.groupBy("_pid", "_bucket")
-                .agg(F.sum("_n").alias("rows"), F.max("_n").alias("copies")).collect())
-    starts, seen, max_copies = [], {}, 1
+                .agg(F.sum("_n").alias("rows")).collect())
+    starts, seen = [], {}
     for r in sorted(per_part, key=lambda r: (r["_bucket"], r["_pid"])):
         b = int(r["_bucket"])
         base = offsets[b] + seen.get(b, 0)
         starts.append((int(r["_pid"]), b, base))
         seen[b] = seen.get(b, 0) + int(r["rows"])
-        max_copies = max(max_copies, int(r["copies"]))
     start_df = literal_frame(spark, starts, "_pid int, _bucket int, _base long")
     within = Window.partitionBy("_pid", "_bucket").orderBy(
         *[F.col(c).asc_nulls_first() for c in order_cols]).rowsBetween(
@@ -234,9 +235,7 @@ def _number_cut_rows(spark, df, cut_buckets, in_bucket, offsets, counts, order_c
         *cols, split_col, "_c",
         F.explode(F.sequence(F.lit(0).cast("long"),
                              F.floor((F.col("_c") - 1) / F.lit(COPY_CHUNK)).cast("long")))
-        .alias("_k"))
-    if max_copies > COPY_CHUNK:
-        chunked = chunked.repartition(max(1, partitions))
+        .alias("_k")).repartition(partitions)
     chunk_rows = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_c") - F.col("_k") * COPY_CHUNK)
     return (chunked.select(*cols, split_col,
                            F.explode(F.sequence(F.lit(1).cast("long"), chunk_rows)).alias("_i"))

@@ -23,13 +23,6 @@ from tandemrec.session import path_exists
 from tandemrec.sources.tables import read_table, table_path
 
 
-def stored(spark: SparkSession, df: DataFrame, stage_dir: str, name: str) -> DataFrame:
-    """Write a stage read several times by later steps and read it back."""
-    path = f"{stage_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 class ImpressionPipeline:
     """Stages over one folder holding behaviors_* and news_* tables, built lazily."""
 
@@ -40,7 +33,7 @@ class ImpressionPipeline:
         self.pool_size = pool_size
         self.top_k = top_k
         self.max_neighbors = max_neighbors
-        self.run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+        self.run_time = run_time or datetime.now(timezone.utc)
         self.stage_dir = new_output_dir(spark, "impression-stages")
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
@@ -56,13 +49,19 @@ class ImpressionPipeline:
     def behaviors_valid(self) -> DataFrame | None:
         return self.table("behaviors_valid", required=False)
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage that later steps read several times and read it back."""
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     @cached_property
     def train(self) -> DataFrame:
-        return imp.impression_interactions(self.behaviors_train)
+        return self.stored(imp.impression_interactions(self.behaviors_train), "train_interactions")
 
     @cached_property
     def valid(self) -> DataFrame:
-        return imp.impression_interactions(self.behaviors_valid)
+        return self.stored(imp.impression_interactions(self.behaviors_valid), "valid_interactions")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -78,11 +77,11 @@ class ImpressionPipeline:
 
     @cached_property
     def history(self) -> DataFrame:
-        return stored(self.spark, ret.user_item_history(self.train), self.stage_dir, "history")
+        return self.stored(ret.user_item_history(self.train), "history")
 
     @cached_property
     def pool(self) -> DataFrame:
-        return imp.click_popularity_pool(self.train, pool_size=self.pool_size)
+        return self.stored(imp.click_popularity_pool(self.train, pool_size=self.pool_size), "pool")
 
     @cached_property
     def similarity(self) -> DataFrame:
@@ -91,25 +90,26 @@ class ImpressionPipeline:
 
     @cached_property
     def itemknn_candidates(self) -> DataFrame:
-        knn = stored(self.spark, ret.itemknn_scores(self.history, self.similarity,
-                                                    top_k=self.top_k), self.stage_dir,
-                     "itemknn_scores")
-        return ret.itemknn_candidates(self.history, self.similarity, self.pool, top_k=self.top_k,
-                                      popularity_top_k=self.top_k, generated_at=self.run_time,
-                                      knn=knn)
+        knn = self.stored(ret.itemknn_scores(self.history, self.similarity, top_k=self.top_k),
+                          "itemknn_scores")
+        return self.stored(ret.itemknn_candidates(
+            self.history, self.similarity, self.pool, top_k=self.top_k, popularity_top_k=self.top_k,
+            generated_at=self.run_time, knn=knn), "itemknn_candidates")
 
     @cached_property
     def popularity_candidates(self) -> DataFrame:
-        return ret.popularity_candidates(self.history, self.pool, top_k=self.top_k,
-                                         generated_at=self.run_time)
+        return self.stored(ret.popularity_candidates(self.history, self.pool, top_k=self.top_k,
+                                                     generated_at=self.run_time),
+                           "popularity_candidates")
 
 
 def job_impressions(p: ImpressionPipeline, out_dir: str) -> DataFrame:
     """Write train and valid interactions, the merged catalog, both logs' summaries and
     the count of skipped malformed tokens; return the stored train interactions."""
-    p.train.write.mode("overwrite").parquet(f"{out_dir}/train_interactions")
-    if p.behaviors_valid is not None:
-        p.valid.write.mode("overwrite").parquet(f"{out_dir}/valid_interactions")
+    for name, log in (("train", p.behaviors_train), ("valid", p.behaviors_valid)):
+        if log is not None:
+            (imp.impression_interactions(log).write.mode("overwrite")
+             .parquet(f"{out_dir}/{name}_interactions"))
     p.catalog.write.mode("overwrite").parquet(f"{out_dir}/items")
     p.summaries().write.mode("overwrite").parquet(f"{out_dir}/impressions")
     skipped = imp.malformed_tokens(p.behaviors_train).withColumn("log", F.lit("behaviors_train"))

@@ -56,7 +56,7 @@ class RatingPipeline:
         self.max_neighbors = max_neighbors
         self.min_similarity = min_similarity
         self.rows_per_bucket = rows_per_bucket
-        self.run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+        self.run_time = run_time or datetime.now(timezone.utc)
 
     def stored(self, df: DataFrame, name: str, partition_by=()) -> DataFrame:
         """Write a stage that later steps read several times to the shared work folder
@@ -524,7 +524,7 @@ def run_steps(spark: SparkSession, data_dir: str, out_dir: str, skip_existing: b
                        rebuild=not skip_existing)
     report = []
     for name, job, outputs in (steps or OFFLINE_STEPS):
-        started = datetime.now(timezone.utc).replace(tzinfo=None)
+        started = datetime.now(timezone.utc)
         t0 = time.time()
         done = all(completed(spark, f"{out_dir}/{o}") for o in outputs)
         error = ""

@@ -18,6 +18,7 @@ from tandemrec.operators import feedback as fb
 from tandemrec.operators import rankers as rk
 from tandemrec.operators import serving as sv
 from tandemrec.plans.offline import RatingPipeline, new_output_dir
+from tandemrec.session import path_exists
 from tandemrec.sources.tables import read_table
 
 
@@ -68,7 +69,7 @@ def log_batch(resp: DataFrame, requests: DataFrame, out_dir: str, batch_id: int,
 
 def job_recommend(p: RatingPipeline, requests: DataFrame, out_dir: str, batch_id: int = 0,
                   model=None, features=None, fills=None) -> DataFrame:
-    created_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    created_at = datetime.now(timezone.utc)
     resp = serve_batch(requests, p, model, features, fills)
     log_batch(resp, requests, out_dir, batch_id, created_at)
     return (read_responses(p.spark, out_dir)
@@ -144,28 +145,38 @@ def request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.join(ids, "request_id", "left_semi")
 
 
-def ingest_events(events: DataFrame, out_dir: str, log_path: str | None = None) -> DataFrame:
-    """Validate events (with ``_arrival``), append the accepted ones to the feedback log
-    and write the rejected ones with their reason; returns the accepted rows."""
-    spark = events.sparkSession
-    from tandemrec.session import completed
+def earlier_ids(spark: SparkSession, path: str, id_col: str, batch_id: int) -> DataFrame | None:
+    """Ids (strings) that batches before ``batch_id`` stored at ``path``; None if there is no such table."""
+    if not path_exists(spark, path):
+        return None
+    ids = spark.read.schema(f"{id_col} string, batch_id int").parquet(path)
+    return ids.where(F.col("batch_id") < F.lit(int(batch_id))).select(id_col)
 
-    known = None
-    if log_path and completed(spark, log_path):
-        known = spark.read.parquet(log_path).select("feedback_id")
+
+def ingest_events(events: DataFrame, out_dir: str, batch_id: int = 0) -> None:
+    """Validate one batch of events (with ``_arrival``) and store the accepted ones in the
+    feedback log, the rejected ones with their reason, and every id that arrived.
+
+    An id that came in an earlier batch is a duplicate, whether it was accepted there or
+    not. A batch that runs again replaces its own rows."""
+    ids_path = f"{out_dir}/feedback_ids"
+    known = earlier_ids(events.sparkSession, ids_path, "feedback_id", batch_id)
     validated = fb.validate_events(events, known)
-    fb.rejected(validated).write.mode("append").parquet(f"{out_dir}/feedback_rejected")
-    acc = fb.accepted(validated)
-    acc.write.mode("append").parquet(log_path or f"{out_dir}/feedback_log")
-    return acc
+    write_batch(fb.accepted(validated), f"{out_dir}/feedback_log", batch_id)
+    write_batch(fb.rejected(validated), f"{out_dir}/feedback_rejected", batch_id)
+    write_batch(events.select("feedback_id").distinct(), ids_path, batch_id)
+
+
+def read_feedback(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The feedback log with its ``batch_id``; no rows if no event was accepted so far."""
+    return spark.read.schema(f"{fb.LOG_SCHEMA}, batch_id int").parquet(f"{out_dir}/feedback_log")
 
 
 def ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted feedback events appended to a fresh feedback log."""
+    """Accepted feedback events in a fresh feedback log."""
     out_dir = new_output_dir(spark, "feedback")
-    events = fb.with_arrival(read_table(spark, data_dir, "feedback_events"))
-    ingest_events(events, out_dir, f"{out_dir}/feedback_log")
-    return spark.read.parquet(f"{out_dir}/feedback_log")
+    ingest_events(fb.with_arrival(read_table(spark, data_dir, "feedback_events")), out_dir)
+    return read_feedback(spark, out_dir).drop("batch_id")
 
 
 def accepted_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

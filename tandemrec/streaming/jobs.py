@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tandemrec.operators import feedback as fb
 from tandemrec.operators import impressions as imp
+from tandemrec.plans.serving import (earlier_ids, ingest_events, log_batch, read_feedback, read_responses,
+                                     serve_batch, write_batch)
 from tandemrec.session import path_exists
 from tandemrec.sources.schemas import BEHAVIORS, FEEDBACK_EVENTS, REQUESTS
 
@@ -38,19 +40,6 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of earlier batches in a batch-partitioned table, or None."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < F.lit(int(batch_id)))
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", *extra_partitions).parquet(path))
-
-
 def stream_impressions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
                        ) -> DataFrame:
@@ -88,22 +77,13 @@ def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     events = events.select("*", F.col("_metadata.file_modification_time").alias("_time"),
                            F.col("_metadata.file_path").alias("_file"),
                            F.col("_metadata.row_index").alias("_row"))
-    accepted_path = f"{out_dir}/feedback_log"
-    rejected_path = f"{out_dir}/feedback_rejected"
-    ids_path = f"{out_dir}/feedback_ids"
     summary_path = f"{out_dir}/feedback_daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        arrivals = batch.withColumn("_arrival", F.struct("_time", "_file", "_row")).drop(
-            "_time", "_file", "_row")
-        known = _earlier(s, ids_path, batch_id)
-        validated = fb.validate_events(arrivals, known)
-        _write_batch(fb.accepted(validated), accepted_path, batch_id)
-        _write_batch(fb.rejected(validated), rejected_path, batch_id)
-        _write_batch(arrivals.select("feedback_id").distinct(), ids_path, batch_id)
+        ingest_events(batch.withColumn("_arrival", F.struct("_time", "_file", "_row")).drop(
+            "_time", "_file", "_row"), out_dir, batch_id)
         if summarise:
-            log = s.read.parquet(accepted_path)
+            log = read_feedback(batch.sparkSession, out_dir)
             days = (log.where(F.col("batch_id") == batch_id)
                     .select(fb.utc_day().alias("event_day")).distinct())
             touched = (log.where(F.col("batch_id") <= batch_id)
@@ -123,8 +103,7 @@ def stream_feedback(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
         return spark.read.parquet(summary_path).select(
             F.col("event_day").cast("date"), "event_type", "events", "users", "items",
             "mean_event_value")
-    schema = f"{fb.LOG_SCHEMA}, batch_id int"
-    return spark.read.schema(schema).parquet(accepted_path).drop("batch_id")
+    return read_feedback(spark, out_dir).drop("batch_id")
 
 
 def stream_requests(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -133,22 +112,18 @@ def stream_requests(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     """Serve request files as they arrive. A request id served in an earlier batch
     is dropped; each batch's responses are written before its logs. Returns all
     responses."""
-    from tandemrec.plans.serving import log_batch, read_responses, serve_batch
-
     requests = _source(spark, source_dir, REQUESTS, file_glob, max_files_per_trigger)
     served_ids = f"{out_dir}/served_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         fresh = batch
-        earlier = _earlier(s, served_ids, batch_id)
+        earlier = earlier_ids(batch.sparkSession, served_ids, "request_id", batch_id)
         if earlier is not None:
-            fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
+            fresh = fresh.join(earlier, "request_id", "left_anti")
         fresh = fresh.dropDuplicates(["request_id"])
-        created_at = datetime.now(timezone.utc).replace(tzinfo=None)
         resp = serve_batch(fresh, pipeline)
-        log_batch(resp, fresh, out_dir, batch_id, created_at)
-        _write_batch(fresh.select("request_id").distinct(), served_ids, batch_id)
+        log_batch(resp, fresh, out_dir, batch_id, datetime.now(timezone.utc))
+        write_batch(fresh.select("request_id").distinct(), served_ids, batch_id)
 
     writer = (requests.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))

@@ -75,3 +75,11 @@ def test_batch_serving_laws_on_tables(spark, data_root):
         assert len(items) == len(set(items)) <= min(k, 50)
         assert [i.rank for i in r["items"]] == list(range(1, len(items) + 1))
         assert not any((r.user_id, i) in seen for i in items)
+
+
+def test_request_features_fill_nulls_in_stored_order(spark):
+    cands = spark.createDataFrame([("r1", 1, 5, 0.5, 2, False)], "request_id string, user_id long, item_id long, "
+                                  "retrieval_score double, rank int, fallback_used boolean")
+    users = spark.createDataFrame([(1, None)], "user_id long, user_mean double")
+    row = sv.request_features(cands, users, None, ["user_mean", "min_rank", "unknown"], {"user_mean": 3.5}).first()
+    assert tuple(row)[-3:] == (3.5, 2.0, 0.0)
