@@ -33,10 +33,16 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters in the sliding window.
 WINDOW = 20
 #: Character classes, the narrowest first, and the entropy in bits a character that a window of them must reach.
-CLASSES = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F]+$", 3.1), ("^[A-Za-z]+$", 99.0), ("^[A-Za-z0-9]+$", 3.6), (".", 3.8))
-#: Forms that look random and are not secret: UUIDs, dates and paths, and placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9/_=+-]+$", r"^[/_=+-]*[A-Za-z]+([/_=+-]+[A-Za-z]+)*[/_=+-]*$",
-           r"(?i)example|placeholder|xxxx")
+CLASSES = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F]+$", 3.1), ("^[A-Za-z]+$", 3.5), ("^[A-Za-z0-9]+$", 3.6), (".", 3.8))
+#: Forms that look random and are not secret: UUIDs, dates, and placeholders.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9/_=+-]+$", r"(?i)example|placeholder|xxxx")
+#: Letters in the case that words, paths and names in camel case have.
+WORD_CASE = r"(?:[A-Z]++(?![a-z])|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)"
+WORDS = rf"^{WORD_CASE}(?:[/_=+-]++{WORD_CASE})*+$"
+#: Letters that make up about a twelfth of running words, but a third of random ones.
+RARE = "[bjkqvwxyzBJKQVWXYZ]"
+#: Words have less than one rare letter in so many.
+RARE_ONE_IN = 4
 FOUND = "array<struct<start:int,end:int,kind:string,found:string>>"
 
 
@@ -83,10 +89,15 @@ def highest_entropy(run: Column) -> Column:
     return F.aggregate(places, start, slide, bits)
 
 
+def is_allowed(run: Column) -> Column:
+    """Whether ``run`` has a known form, or the case and the letters of words."""
+    rare = F.length(run) - F.length(F.regexp_replace(run, RARE, ""))
+    return run.rlike("|".join(f"(?:{pattern})" for pattern in ALLOWED)) | (run.rlike(WORDS) & (rare * RARE_ONE_IN < F.length(run)))
+
+
 def is_random(run: Column) -> Column:
     needed = F.coalesce(*[F.when(run.rlike(pattern), F.lit(bits)) for pattern, bits in CLASSES])
-    allowed = run.rlike("|".join(f"(?:{pattern})" for pattern in ALLOWED))
-    return F.when(allowed | (needed > WINDOW), F.lit(False)).otherwise(highest_entropy(run) >= needed)
+    return F.when(is_allowed(run) | (needed > WINDOW) | (F.length(run) < WINDOW), F.lit(False)).otherwise(highest_entropy(run) >= needed)
 
 
 def matching_spans(text: Column, pattern: str, name: str, keep) -> Column:
@@ -104,9 +115,36 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*[matching_spans(text, kind.pattern, kind.name, long_enough(kind)) for kind in KINDS])
 
 
-def random_spans(text: Column) -> Column:
-    """Strings that no pattern stands for, but that look random."""
-    return matching_spans(text, CANDIDATE, "random", lambda span: is_random(span["found"]))
+def uncovered(run: Column, known: Column) -> Column:
+    """The parts of ``run`` outside the spans ``known``, which are ordered by start."""
+    def part(start: Column, end: Column) -> Column:
+        found = F.substring(run["found"], start - run["start"] + 1, end - start)
+        return F.when(start < end, F.array(F.struct(start.alias("start"), end.alias("end"), run["kind"].alias("kind"), found.alias("found")))
+                      ).otherwise(F.array()).cast(FOUND)
+
+    def cut(state: Column, span: Column) -> Column:
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], part(state["at"], span["start"])).alias("parts"))
+
+    start = F.struct(run["start"].alias("at"), F.array().cast(FOUND).alias("parts"))
+    return F.aggregate(known, start, cut, lambda s: F.concat(s["parts"], part(s["at"], run["end"])))
+
+
+def random_spans(text: Column, known: Column) -> Column:
+    """Strings that look random, but for what the spans ``known`` cover of them.
+
+    What is left of a string beside a known credential counts if it looks random by
+    itself; where it is too short to tell, the whole string decides, and words stay.
+    """
+    def fresh(run: Column, ordered: Column) -> Column:
+        touching = F.filter(ordered, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+        rest = lambda p: F.when(F.length(p["found"]) >= WINDOW, is_random(p["found"])).otherwise(~is_allowed(p["found"]) & is_random(run["found"]))
+        alone = F.when(is_random(run["found"]), F.array(run)).otherwise(F.array()).cast(FOUND)
+        return F.when(F.size(touching) == 0, alone).otherwise(F.filter(uncovered(run, touching), rest))
+
+    runs = located(text, CANDIDATE, "random")
+    # The array of one element keeps the known spans from being searched again for every string.
+    found = F.transform(F.array(F.sort_array(known)), lambda ordered: F.transform(runs, lambda run: fresh(run, ordered)))
+    return F.when(text.rlike(CANDIDATE), F.flatten(F.flatten(found))).otherwise(F.array().cast(FOUND))
 
 
 def secret_spans(text: str | Column) -> Column:
@@ -119,8 +157,7 @@ def secret_spans(text: str | Column) -> Column:
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     known = pattern_spans(text)
-    fresh = F.filter(random_spans(text), lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    spans = F.concat(known, fresh)
+    spans = F.concat(known, random_spans(text, known))
     order = F.array(*[F.lit(k.name) for k in KINDS], F.lit("random"))
     keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))
     return F.transform(F.sort_array(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
