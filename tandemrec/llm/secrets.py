@@ -70,12 +70,13 @@ def highest_entropy(run: Column) -> Column:
     """Highest Shannon entropy, in bits a character, of any window of ``WINDOW`` characters of ``run``."""
     chars = F.split(run, "")
     letters = F.array_distinct(chars)
-    places = F.transform(chars, lambda c: F.array_position(letters, c).cast("int"))
+    # Arrays of one element keep what they hold from being computed again for every character.
+    places = F.element_at(F.transform(F.array(letters), lambda known: F.transform(chars, lambda c: F.array_position(known, c).cast("int"))), 1)
     weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
     start = F.struct(F.array_repeat(F.lit(0), F.size(letters)).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(float(WINDOW * 20)).alias("least"), F.lit(0).alias("seen"))
 
-    def slide(state: Column, place: Column) -> Column:
+    def slide(state: Column, place: Column, places: Column) -> Column:
         leaving = F.when(state["seen"] >= WINDOW, F.element_at(places, state["seen"] - (WINDOW - 1))).otherwise(F.lit(0))
         entered, left = F.element_at(state["counts"], place), F.element_at(state["counts"], F.greatest(leaving, F.lit(1)))
         change = F.when(leaving == place, F.lit(0.0)).otherwise(
@@ -86,7 +87,7 @@ def highest_entropy(run: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("sum"), least.alias("least"), (state["seen"] + 1).alias("seen"))
 
     bits = lambda state: F.log2(F.lit(float(WINDOW))) - state["least"] / WINDOW
-    return F.aggregate(places, start, slide, bits)
+    return F.element_at(F.transform(F.array(places), lambda p: F.aggregate(p, start, lambda state, place: slide(state, place, p), bits)), 1)
 
 
 def is_allowed(run: Column) -> Column:
