@@ -53,8 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in sequences of 1024 tokens."""
-    return pack_documents(docs, capacity=1024)
+    """Sequences of 1024 tokens: the token ids of every document, and their places."""
+    return pack_documents(docs, capacity=1024, with_ids=True)
 
 
 STAGES = [
