@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandemrec.llm.collocations import best_collocations, collocations
 from tandemrec.llm.decontamination import benchmark_hits
 from tandemrec.llm.language import predict_languages
 from tandemrec.llm.near_duplicates import near_duplicates
@@ -73,3 +74,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return rest.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language of the documents."""
+    found = best_collocations(collocations(read_table(spark, data_dir, "documents"), min_count=10), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
