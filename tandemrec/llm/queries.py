@@ -13,6 +13,7 @@ from tandemrec.llm.packing import pack_documents
 from tandemrec.llm.quality import score_quality
 from tandemrec.llm.repeated_text import without_repeats
 from tandemrec.llm.secrets import KINDS, described, secret_spans
+from tandemrec.llm.set_similarity import similar_sets
 from tandemrec.llm.toxicity import score_toxicity
 from tandemrec.sources.tables import read_table
 
@@ -80,3 +81,9 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of every language of the documents."""
     found = best_collocations(collocations(read_table(spark, data_dir, "documents"), min_count=10), 2000)
     return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one of each to keep."""
+    found = similar_sets(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
