@@ -8,9 +8,10 @@ of 0.8: two documents that are so alike stay together in one branch
 at least, on average. Small nodes are compared exhaustively. Trees start from different tokens,
 so what one of them parts another one finds.
 
-Every link is confirmed on the full sets. As only groups are asked for, documents
-that hang together already are not compared again: in every node all members are first held against one of
-them, which links a crowd of near copies in as many steps as it has members.
+Every link is confirmed on the full sets. As only groups are asked for, a document of a
+small node that has been reached is not compared again. In a node too large for one task all members are held against one
+of them, which links a crowd of near copies in as many steps as it has members; the node is
+dealt out further unless that joined it up.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemrec.llm.components import connected_components
@@ -27,8 +28,8 @@ from tandemrec.llm.storage import stored
 #: Minwise tokens of a document. The first ``trees`` of them start the trees.
 TOKENS = 64
 TREES = 8
-#: Nodes of up to so many documents are compared exhaustively.
-SMALL = 256
+#: Nodes of up to so many documents are compared exhaustively, each by one task.
+SMALL = 4096
 #: Levels after which a node is compared exhaustively at any size; tokens have long parted all but equal sets by then.
 LEVELS = 40
 #: Shingles hashed at once.
@@ -119,71 +120,108 @@ def star_pairs(members: DataFrame, percent: int) -> DataFrame:
         compare, "src long, dst long")
 
 
-def node_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs within a node that may be alike and don't hang together yet."""
+def grouped(batches):
+    """Tables of complete groups, as ``(table, edges)``, from rows sorted by their first column."""
+    kept = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch])
+        if not len(table):
+            continue
+        path = table.column(0).to_numpy()
+        edges = np.flatnonzero(np.r_[True, path[1:] != path[:-1]]).tolist()
+        if edges[-1]:
+            yield table.slice(0, edges[-1]), edges
+        kept = table.slice(edges[-1])
+    if kept is not None:
+        yield kept, [0, len(kept)]
+
+
+def token_rows(table: pa.Table) -> np.ndarray:
+    return table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+
+
+def hopeful(members: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``members`` that may be like another one of their node, by their tokens."""
     def compare(batches):
-        kept = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch])
-            path = table.column(0).to_numpy()
-            first = np.flatnonzero(np.r_[True, path[1:] != path[:-1]][:len(path)]).tolist()
-            yield from pairs_of(table, first)
-            kept = table.slice(first[-1]) if first else None
-        if kept is not None:
-            yield from pairs_of(kept, [0, kept.num_rows])
-
-    def pairs_of(table, edges):
-        node, component = (table.column(c).to_numpy() for c in (1, 2))
-        tokens = table.column(3).combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
-        for a, b in zip(edges, edges[1:]):
-            for k in range(a, b - 1):
-                near = np.flatnonzero((component[k + 1:b] != component[k]) & likely(tokens[k + 1:b], tokens[k], percent)) + k + 1
-                if near.size:
-                    yield pa.record_batch([pa.array(np.minimum(node[near], node[k])), pa.array(np.maximum(node[near], node[k]))], ["src", "dst"])
-
-    return (members.select("path", "node", "component", "tokens").repartition("path").sortWithinPartitions("path")
+        for table, edges in grouped(batches):
+            tokens, keep = token_rows(table), np.zeros(len(table), bool)
+            for a, b in zip(edges, edges[1:]):
+                for k in range(a, b - 1):
+                    near = likely(tokens[k + 1:b], tokens[k], percent)
+                    keep[k + 1:b] |= near
+                    keep[k] |= near.any()
+            yield from table.filter(pa.array(keep)).to_batches()
+
+    return (members.select("path", "node", "tokens").repartition("path").sortWithinPartitions("path")
+            .mapInArrow(compare, "path long, node long, tokens array<int>"))
+
+
+def spanning_links(sets: list[np.ndarray], tokens: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join every group of a node, one for each member at most. Members not reached yet are compared with all that are."""
+    size = np.array([len(s) for s in sets])
+    start = np.r_[0, np.cumsum(size)]
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    mine = np.zeros(shingle.max() + 1, np.int64)
+    links, rest = [], np.arange(len(sets))
+    while rest.size:
+        queue, rest = [rest[0]], rest[1:]
+        while queue and rest.size:
+            at = queue.pop()
+            some = rest[likely(tokens[rest], tokens[at], percent)]
+            if not some.size:
+                continue
+            own = shingle[start[at]:start[at + 1]]
+            mine[own] = 1
+            ends = np.cumsum(size[some])
+            places = np.arange(ends[-1]) + np.repeat(start[some] - ends + size[some], size[some])
+            both = np.add.reduceat(mine[shingle[places]], ends - size[some])
+            mine[own] = 0
+            found = some[100 * both >= percent * (size[some] + size[at] - both)]
+            links += [(at, other) for other in found.tolist()]
+            queue += found.tolist()
+            rest = rest[~np.isin(rest, found)]
+    return links
+
+
+def node_links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(src, dst)`` links that join all groups within the nodes of ``members`` (path, node, tokens)."""
+    def compare(batches):
+        for table, edges in grouped(batches):
+            node, tokens = table.column("node").to_pylist(), token_rows(table)
+            for a, b in zip(edges, edges[1:]):
+                sets = [shingle_set(t.split(b" "), shingle_words) for t in table.column("words").slice(a, b - a).to_pylist()]
+                links = [(node[a + x], node[a + y]) for x, y in spanning_links(sets, tokens[a:b], percent)]
+                src, dst = zip(*links) if links else ((), ())
+                yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+
+    found = stored(hopeful(members, percent), "hopeful").join(texts.withColumnRenamed("row", "node"), "node")
+    return (found.select("path", "node", "tokens", "words").repartition("path").sortWithinPartitions("path")
             .mapInArrow(compare, "src long, dst long"))
 
 
 def set_links(nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int, trees: int = TREES, small: int = SMALL) -> DataFrame:
     """``(node, component)`` of all ``nodes`` (node, tokens) that are linked with others."""
-    found: list[DataFrame] = []
-
-    def add(pairs: DataFrame) -> DataFrame:
-        found.append(stored(alike(pairs, texts, shingle_words, percent), "similar-pairs"))
-        links = found[0]
-        for more in found[1:]:
-            links = links.unionByName(more)
-        return connected_components(links)
-
-    def undecided(members: DataFrame, components: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Members with their component, and the nodes that hold several components."""
-        component: Column = F.col("node")
-        if components is not None:
-            members = members.join(components, "node", "left")
-            component = F.coalesce("component", "node")
-        members = members.select("path", "node", component.alias("component"))
-        groups = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("centre"),
-                                             F.min("component").alias("least"), F.max("component").alias("most"))
-        return members, groups.where("least < most").select("path", "size", "centre")
-
     start = F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")
     members = nodes.select("node", start).select(F.xxhash64("tree", "token").alias("path"), "node")
-    components = None
+    links = None
     for level in range(LEVELS + 1):
         members = stored(members, "members")
-        rows, groups = undecided(members, components)
-        centres = groups.join(nodes.select(F.col("node").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre")
-        rows = rows.join(centres, "path").where("node != centre").join(nodes, "node")
-        components = add(star_pairs(rows, percent))
-        rows, groups = undecided(members, components)
-        rows = stored(rows.join(groups, "path").join(nodes, "node"), "undecided")
+        centre = F.min(F.struct(F.xxhash64("path", "node"), "node"))["node"].alias("centre")
+        sizes = stored(members.groupBy("path").agg(F.count("*").alias("size"), centre).where("size > 1"), "sizes")
         few = F.col("size") <= small if level < LEVELS else F.lit(True)
-        components = add(node_pairs(rows.where(few), percent))
-        large = rows.where(~few)
+        found = node_links(members.join(sizes.where(few), "path").join(nodes, "node"), texts, shingle_words, percent)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        large = sizes.where(~few)
         if large.isEmpty():
-            return components
-        members = children(large, percent)
+            return connected_components(links)
+        centres = large.join(nodes.select(F.col("node").alias("centre"), F.col("tokens").alias("centre_tokens")), "centre")
+        rows = members.join(centres, "path").where("node != centre").join(nodes, "node")
+        links = stored(links.unionByName(alike(star_pairs(rows, percent), texts, shingle_words, percent)), "links")
+        # What hangs together as a whole needs no further search.
+        named = (members.join(large, "path").join(connected_components(links), "node", "left")
+                 .select("path", "node", F.coalesce("component", "node").alias("component")))
+        mixed = named.groupBy("path").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        members = children(named.join(mixed, "path").join(nodes, "node"), percent)
 
 
 def similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",

@@ -39,7 +39,7 @@ def test_matches_brute_force(documents):
     want = slow_components(texts, 4, 80)
     assert len({c for *_, c in want}) < len(want) - 50
     assert sorted(map(tuple, similar_sets(docs, 4).collect())) == want
-    assert sorted(map(tuple, similar_sets(docs, 4, trees=24, small=8).collect())) == want  # most nodes are dealt out further
+    assert sorted(map(tuple, similar_sets(docs, 4, trees=24, small=30).collect())) == want  # most nodes are dealt out further
 
 
 def test_odd_rows(documents):
