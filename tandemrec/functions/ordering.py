@@ -36,3 +36,20 @@ def global_top_n(df: DataFrame, order_cols, n: int, rank_col: str) -> DataFrame:
     the single numbering task."""
     head = df.orderBy(*order_cols).limit(n)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))
+
+
+def running_sums(df: DataFrame, group_cols, order_cols, sums: dict[str, str], store) -> DataFrame:
+    """Add the sums of columns over all rows of a group up to each row; ``sums`` maps columns to new names.
+
+    Rows are dealt into ranges of the order, and each range starts from what the ones before it
+    hold, so no task numbers a whole group. ``store`` writes a table and returns it as
+    stored, which keeps every row in its range. The order must be complete.
+    """
+    dealt = store(df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()))
+    keys = [*group_cols, "_range"]
+    totals = dealt.groupBy(*keys).agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    upto = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dealt.join(before, keys).select(
+        *df.columns, *[(F.col(f"_{c}") + F.sum(c).over(upto)).alias(name) for c, name in sums.items()])

@@ -169,3 +169,25 @@ def best_model(metrics: DataFrame, metric_names=("ndcg", "map"), k: int = 10) ->
     w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("model_name").asc())
     return (long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
             .select("metric", "model_name", F.col("value").cast("double").alias("value")))
+
+
+def served_list_metrics(responses: DataFrame, relevant: DataFrame, total_items: int, k: int, scoring_mode: str) -> DataFrame:
+    """Means over the users of ``responses``, one for each and served for ``k``, by ``fallback_used``.
+
+    An empty list counts as 0. ``relevant`` has distinct (user_id, item_id) rows; coverage
+    is the share of ``total_items`` that was served to the users of the group.
+    """
+    n_rel = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rel"))
+    items = responses.select("user_id", "fallback_used", F.inline("items"))
+    lists = (items.join(relevant.select("user_id", "item_id", F.lit(1).alias("hit")), ["user_id", "item_id"], "left")
+             .select("user_id", "item_id", "rank", F.coalesce("hit", F.lit(0)).alias("hit")))
+    per_user = responses.select("user_id", "fallback_used").join(per_user_list_metrics(lists, n_rel, (k,)).drop("k"), "user_id", "left")
+    mean = lambda c: F.avg(F.coalesce(c, F.lit(0.0)))
+    means = per_user.groupBy("fallback_used").agg(
+        mean("precision").alias("precision"), mean("recall").alias("recall"), mean("ap").alias("map"), mean("ndcg").alias("ndcg"),
+        F.count(F.lit(1)).alias("users_evaluated"))
+    covered = items.groupBy("fallback_used").agg(F.count_distinct("item_id").alias("covered"))
+    share = F.coalesce(F.try_divide(F.col("covered").cast("double"), F.lit(float(total_items))), F.lit(0.0))
+    return means.join(covered, "fallback_used", "left").select(
+        F.lit(scoring_mode).alias("scoring_mode"), "fallback_used", F.lit(k).alias("k"), "precision", "recall", "map", "ndcg",
+        share.alias("coverage"), "users_evaluated")

@@ -213,6 +213,13 @@ def score(model: PipelineModel, df: DataFrame, score_col: str = SCORE_COL) -> Da
     return out.drop(*drop).withColumnRenamed("__s", score_col)
 
 
+def decision_values(model: PipelineModel, df: DataFrame, value_col: str = "z") -> DataFrame:
+    """``(target, z)`` with z = w.x + b of a logistic ranker; 0 for a model that saw one class."""
+    out = model.transform(df)
+    z = vector_to_array("rawPrediction")[1] if "rawPrediction" in out.columns else F.lit(0.0)
+    return out.select("target", z.alias(value_col))
+
+
 def rank_by_score(scored: DataFrame, score_col: str = SCORE_COL, rank_col: str = "model_rank"
                   ) -> DataFrame:
     """``model_rank`` 1..n per user by score desc, then item id."""

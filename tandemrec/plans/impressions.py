@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemrec.operators import evaluation as ev
+from tandemrec.functions.tokens import words
 from tandemrec.operators import impressions as imp
 from tandemrec.operators import quality as q
+from tandemrec.operators import rankers as rk
+from tandemrec.operators import reading as rd
 from tandemrec.operators import retrieval as ret
+from tandemrec.operators import vectors as vec
 from tandemrec.plans.offline import new_output_dir
 from tandemrec.session import path_exists
+from tandemrec.sources.files import write_metrics
 from tandemrec.sources.tables import read_table, table_path
 
 
@@ -168,3 +173,56 @@ def evaluate_impression_retrieval(spark: SparkSession, data_dir: str) -> DataFra
 def impression_ctr_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     p = ImpressionPipeline(spark, data_dir)
     return imp.ctr_by_category(p.train, p.catalog)
+
+
+def job_impression_ranking_set(p: ImpressionPipeline, out_dir: str) -> DataFrame:
+    """Store labelled ranking rows of both logs, one folder for each ``split``."""
+    counts = rd.history_counts(p.behaviors_train)
+    sets = None
+    for split, log in (("train", p.behaviors_train), ("valid", p.behaviors_valid)):
+        if log is not None:
+            rows = rd.impression_ranking_rows(log, p.catalog, counts).select(F.lit(split).alias("split"), "*")
+            sets = rows if sets is None else sets.unionByName(rows)
+    sets.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/ranking_set")
+    return p.spark.read.schema(sets.schema).parquet(f"{out_dir}/ranking_set").select(*sets.columns)
+
+
+def build_impression_ranking_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every news item that was shown, whether it was clicked, and how it fits what the reader had read."""
+    return job_impression_ranking_set(ImpressionPipeline(spark, data_dir), new_output_dir(spark, "impression-ranking"))
+
+
+def train_impression_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a click ranker on the train log and hold its order of the valid log's impressions against popularity."""
+    p, out_dir = ImpressionPipeline(spark, data_dir), new_output_dir(spark, "impression-ranker")
+    rows = job_impression_ranking_set(p, out_dir)
+    fitted = rk.fit_logistic(rows.where("split = 'train'"), rd.FEATURES, dict.fromkeys(rd.FEATURES, 0.0))  # none is ever null
+    rk.save_model(fitted, f"{out_dir}/model")
+    # An impression takes the place of a user: its items are what is ranked.
+    shown = (rows.where("split = 'valid'").groupBy(F.col("impression_id").alias("user_id"), "item_id")
+             .agg(F.max("target").alias("target"), *[F.max(c).alias(c) for c in rd.FEATURES]))
+    scored = p.stored(rk.score(rk.load_model(f"{out_dir}/model"), shown), "scored")
+    orders = {"logreg": F.round(F.col(rk.SCORE_COL), 9), "popularity": F.col("item_history_count")}
+    metrics = None
+    for name, order in orders.items():
+        found = ev.ranker_metrics(rk.rank_by_score(scored.withColumn("order", order), "order"), model_name=name)
+        metrics = found if metrics is None else metrics.unionByName(found)
+    write_metrics(metrics, f"{out_dir}/metrics_csv", f"{out_dir}/metrics_json")
+    return spark.read.schema(metrics.schema).json(f"{out_dir}/metrics_json")
+
+
+def build_new_article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every reader the articles that nobody was shown yet and whose text is most like what they read."""
+    p, out_dir = ImpressionPipeline(spark, data_dir), new_output_dir(spark, "new-articles")
+    catalog = p.stored(p.catalog, "catalog")
+    vectors = p.stored(vec.text_vectors(catalog, "item_id", ["category", "subcategory", "title", "abstract"]), "text_vectors")
+    clicked = p.train.where("label = 1").select("user_id", "item_id")
+    history = p.behaviors_train.select("user_id", F.explode(words("history")).alias("item_id"))
+    read = p.stored(clicked.unionByName(history).distinct().join(catalog.select("item_id"), "item_id"), "read_articles")
+    new = vectors.join(p.train.select("item_id"), "item_id", "left_anti")
+    nearest = vec.nearest_items(p.stored(vec.reader_profiles(read, vectors), "profiles"), p.stored(vec.as_lists(new, "item_id"), "new_articles"),
+                                p.top_k, positive_only=True)
+    found = p.stored(ret.with_run_time(nearest.withColumn("retrieval_model", F.lit("content_v1")), p.run_time), "checked_candidates")
+    q.raise_on_errors(q.validate_candidates(found, "new_articles"))
+    found.write.mode("overwrite").parquet(f"{out_dir}/new_article_candidates")
+    return spark.read.schema(found.schema).parquet(f"{out_dir}/new_article_candidates")

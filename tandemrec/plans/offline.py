@@ -22,6 +22,7 @@ from tandemrec.operators import interactions as inter
 from tandemrec.operators import rankers as rk
 from tandemrec.operators import retrieval as ret
 from tandemrec.operators import training_set as ts
+from tandemrec.operators import vectors as vec
 from tandemrec.session import completed, file_state, work_dir
 from tandemrec.sources.files import write_metrics
 from tandemrec.sources.tables import read_table, table_path
@@ -318,6 +319,22 @@ def build_itemknn_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_itemknn(RatingPipeline(spark, data_dir, stage_dir=out_dir), out_dir)
 
 
+def build_latent_factor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every train user the unseen items nearest to them in a latent space; also stores all vectors."""
+    from tandemrec.operators.quality import raise_on_errors, validate_candidates
+
+    out_dir = new_output_dir(spark, "latent-factors")
+    p = RatingPipeline(spark, data_dir, stage_dir=out_dir)
+    users, items = vec.latent_factors(ret.user_item_weights(p.history), p.stored)
+    users, items = store_output(p, users, out_dir, "user_vectors"), store_output(p, items, out_dir, "item_vectors")
+    seen = p.history.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
+    nearest = vec.nearest_items(users.join(seen, "user_id"), items, p.top_k).withColumn("retrieval_model", F.lit("latent_factors_v1"))
+    found = p.stored(ret.itemknn_candidates(p.history, None, p.pool, popularity_top_k=p.top_k, generated_at=p.run_time,
+                                            knn=p.stored(nearest, "nearest_items")), "checked_candidates")
+    raise_on_errors(validate_candidates(found, "latent_factors"))
+    return store_output(p, found, out_dir, "latent_factor_candidates")
+
+
 def itemknn_max_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return RatingPipeline(spark, data_dir).itemknn("max")
 
