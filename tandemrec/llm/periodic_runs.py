@@ -218,7 +218,9 @@ def periodic_runs(docs: DataFrame, min_length: int = 12, id_col: str = "doc_id",
                        F.col(text_col).cast("binary").alias("text"))
     texts = stored(scanned(rows, min_length), "scanned-texts", compression="zstd")
     tiles = texts.where(F.size("tiles") > 0).select("key", F.inline("tiles"))
-    runs = (runs_of(tiles.repartition("key", "shortest", "at"), min_length)
+    # Tiles are small but take long to solve, so they are dealt to a set number of tasks, not by their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = (runs_of(tiles.repartition(tasks, "key", "shortest", "at"), min_length)
             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs")))
     none = F.array().cast("array<struct<start:long,period:long,length:long>>")
     whole = texts.where(F.size("tiles") == 0).select("doc_id", "n_words", none.alias("runs"), F.col("text").alias("kept"))
