@@ -164,5 +164,9 @@ def collocations(docs: DataFrame, min_count: int = 10, part_percent: int = 50, l
 
 def best_collocations(found: DataFrame, most: int) -> DataFrame:
     """The first ``most`` phrases of each language by score, count and spelling, with their ``rank``."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    place = lambda *groups: F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    # The first of a language are among the first of its shares, so one task ranks a bounded number of phrases.
+    some = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    some = some.withColumn("rank", place("lang", "share")).where(F.col("rank") <= most).drop("share")
+    return some.withColumn("rank", place("lang").cast("long")).where(F.col("rank") <= most)
