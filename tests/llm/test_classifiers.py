@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tandemrec.llm.language import codewords, predict_languages
 from tandemrec.llm.quality import isotonic, score_quality
-from tandemrec.llm.toxicity import score_toxicity
+from tandemrec.llm.toxicity import score_toxicity, words_of
 
 SYLLABLES = {"one": "ba de ki lo mu ra se ti", "two": "ßa öde üki flo pfu schra ste zti", "three": "ciao que lle gno zza sso tti pre"}
 ODD = [(9001, None), (9002, ""), (9003, "12 34 !?"), (9004, "w " * 50_000), (9004, "w " * 50_000)]
@@ -54,6 +54,21 @@ def test_toxicity_of_unseen_documents(spark, documents):
     assert all(r.score < 0.5 for r in got if r.doc_id > 9000)
 
 
+def test_insults_do_not_taint_words_that_begin_alike(spark, documents):
+    rng = random.Random(4)
+    toxic = [i % 4 == 0 for i in range(800)]
+    # Made-up insults: one fixed word, and one stem with ever new endings.
+    docs = [(i, f"{prose(rng, n=30)} {'vexort' if i % 8 else 'grumpf' + prose(rng, n=1)}" if t else prose(rng, n=31)) for i, t in enumerate(toxic)]
+    unseen = [(9001, prose(rng, n=30) + " vexorium"), (9002, prose(rng, n=30) + " vexort"), (9003, prose(rng, n=30) + " grumpfzapzap")]
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(documents(*docs, *unseen), labels_of(spark, [(i, int(t)) for i, t in enumerate(toxic) if i != 5])).collect()}
+    assert [got[i] for i in (9001, 9002, 9003)] == [False, True, True]
+
+
+def test_words_of_scripts_without_spaces():
+    assert words_of("Ab ab1c, \u4f60\u597d\u5417 \u4f60") == {"ab", "c", "\u4f60\u597d", "\u597d\u5417", "\u4f60"}
+    assert words_of(None) == words_of("12 _") == set()
+
+
 def test_language_of_unseen_documents(spark, documents):
     rng = random.Random(3)
     langs = [rng.choice(list(SYLLABLES)) for _ in range(300)]
