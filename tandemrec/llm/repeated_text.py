@@ -7,11 +7,14 @@ their anchor and stand at the same distance from it. Neighbouring windows with
 one anchor form a segment. Segments that are equal as a whole are repeated; where others
 share an anchor, the suffixes of their texts are sorted, and neighbours in that
 order tell how far a text goes on like any other one.
+
+Boilerplate with different text around it can put one anchor into a good part of
+all documents. The segments of such a crowded anchor never meet in one task: one of each
+kind is cut into its windows, and these are counted by their hashes.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,6 +27,10 @@ from tandemrec.llm.suffixes import common_prefixes, suffix_order
 GRAM = 64
 #: Windows of a long text that are filed at once.
 CHUNK = 1 << 20
+#: An anchor with more segments than this is crowded. It bounds the texts whose suffixes one task sorts together.
+CROWD = 4096
+#: Rows with one key are dealt to so many tasks when they look up whether the key is repeated.
+SHARES = 8
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -141,7 +148,18 @@ def classify(batches):
         yield from out.select(["doc_id", "mark", "start", "end", "at", "gram", "whole", "compare"]).to_batches()
 
 
-def repeated_parts(docs: DataFrame, length: int) -> DataFrame:
+def repeated_rows(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key also stands in another row.
+
+    Keys are counted before they are shuffled, and a frequent key is looked up in ``SHARES`` tasks.
+    """
+    several = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+    several = several.select(*key, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARES)).cast("int")
+    return rows.withColumn("share", share).join(several, [*key, "share"], "left_semi").drop("share")
+
+
+def repeated_parts(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     """``(doc_id, mark, start, end)``: parts of the texts (bytes) that repeated windows cover; they may overlap."""
     def cut(batches):
         for batch in batches:
@@ -165,15 +183,35 @@ def repeated_parts(docs: DataFrame, length: int) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "mark", "start", "end"])
 
-    segments = docs.mapInArrow(cut, "gram long, segment long, doc_id long, mark long, start int, end int, at int")
-    found = stored(segments.repartition("gram").sortWithinPartitions("gram", "segment").mapInArrow(
-        classify, "doc_id long, mark long, start int, end int, at int, gram long, whole boolean, compare boolean"), "segments")
-    wanted = (found.where("compare").groupBy("doc_id", "mark")
-              .agg(F.collect_list(F.struct("gram", "start", "end", "at")).alias("parts")))
-    texts = (docs.join(wanted, ["doc_id", "mark"]).select("doc_id", "mark", "text", F.inline("parts"))
-             .select("gram", "doc_id", "mark", "start", "at", F.expr("substring(text, start + 1, end - start)").alias("part")))
-    shared = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc_id long, mark long, start int, end int")
-    return found.where("whole").select("doc_id", "mark", "start", "end").unionByName(shared)
+    def windows(batches):
+        # A part holds up to ``length`` windows, so a few hundred parts at once keep the lists short.
+        for some in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+            rows = [(xxhash.xxh3_128_digest(part[k:k + length]), doc, mark, start + k) for doc, mark, start, part in
+                    zip(*(some.column(c).to_pylist() for c in range(4))) for k in range(len(part) - length + 1)]
+            columns = list(zip(*rows)) if rows else [[]] * 4
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["window", "doc_id", "mark", "start"])
+
+    segments = stored(docs.mapInArrow(cut, "gram long, segment long, doc_id long, mark long, start int, end int, at int"), "segments")
+    # Stored, so Spark knows the size of this table and broadcasts it only if it is small.
+    crowded = stored(segments.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("gram"), "crowded")
+    found = stored(segments.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram", "segment").mapInArrow(
+        classify, "doc_id long, mark long, start int, end int, at int, gram long, whole boolean, compare boolean"), "found")
+    many = segments.join(crowded, "gram", "left_semi")
+    place = F.struct("doc_id", "mark", "start", "end", "at")
+    kinds = many.groupBy("gram", "segment").agg(F.min(place).alias("place")).select("gram", "place.*", F.lit(True).alias("crowded"))
+
+    wanted = (found.where("compare").select("gram", "doc_id", "mark", "start", "end", "at", F.lit(False).alias("crowded")).unionByName(kinds)
+              .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("gram", "start", "end", "at", "crowded")).alias("parts")))
+    texts = stored(docs.join(wanted, ["doc_id", "mark"]).select("doc_id", "mark", "text", F.inline("parts"))
+                   .select("gram", "doc_id", "mark", "start", "at", F.expr("substring(text, start + 1, end - start)").alias("part"), "crowded"), "parts")
+    shared = (texts.where("not crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram")
+              .mapInArrow(compare, "doc_id long, mark long, start int, end int"))
+    single = stored(texts.where("crowded").select("doc_id", "mark", "start", "part")
+                    .mapInArrow(windows, "window binary, doc_id long, mark long, start int"), "windows")
+    return (found.where("whole").select("doc_id", "mark", "start", "end").unionByName(shared)
+            .unionByName(repeated_rows(many, "gram", "segment").select("doc_id", "mark", "start", "end"))
+            .unionByName(repeated_rows(single, "window").select("doc_id", "mark", "start", (F.col("start") + length).alias("end"))))
 
 
 def joined(parts: list[dict[str, int]]) -> list[tuple[int, int]]:
@@ -187,18 +225,20 @@ def joined(parts: list[dict[str, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                    crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every row of ``docs``.
 
     ``removed`` are the longest runs of bytes (UTF-8, start and end) that windows of
     ``length`` bytes cover which also start anywhere else, in the same document too; ``kept`` is
     the rest as bytes. All copies go, the first one too. A null text counts as empty;
     texts shorter than ``length`` stay whole; repeated rows are copies of each other; other columns are ignored.
-    ``length`` is at least 64.
+    ``length`` is at least 64. ``crowd`` is the number of segments with one anchor up to which their suffixes are
+    sorted together; it changes where the work is done, not the result.
     """
     text: Column = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc_id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    parts = stored(repeated_parts(rows, length), "repeats").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
+    parts = stored(repeated_parts(rows, length, crowd), "repeats").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
 
     def remove(batches):
         for batch in batches:

@@ -38,11 +38,19 @@ def test_removal_matches_brute_force(spark, documents):
             at = rng.randrange(len(t) + 1)
             t = t[:at] + rng.choice("xyz") + t[at + rng.randint(0, 1):]
         texts.append(t)
-    for length in (100, 200):
-        got = without_repeats(documents(*enumerate(texts)), length).orderBy("doc_id").collect()
+    for length, crowd in ((100, 4096), (200, 4096), (100, 6), (200, 0)):
+        got = without_repeats(documents(*enumerate(texts)), length, crowd=crowd).orderBy("doc_id").collect()
         assert [(r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in got] == list(slow_removal(texts, length))
 
 
+def test_one_boilerplate_in_many_texts(documents):
+    rng = random.Random(3)
+    notice = "".join(rng.choices("abcdefgh ", k=230))
+    texts = ["".join(rng.choices("ijklmnop ", k=300)) + notice + "".join(rng.choices("ijklmnop ", k=300)) for _ in range(60)]
+    got = without_repeats(documents(*enumerate(texts)), 200, crowd=20).orderBy("doc_id").collect()
+    assert [(r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in got] == list(slow_removal(texts, 200))
+
+
 def test_repeated_rows_and_empty_table(documents):
     assert without_repeats(documents()).collect() == []
     got = without_repeats(documents((1, "ab" * 20 + "c" * 199), (1, "é" * 150), (1, "é" * 150), (None, None))).collect()
