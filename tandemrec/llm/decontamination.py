@@ -16,8 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandemrec.llm.storage import stored
+
 #: Bytes of item text that one pass over the documents searches; more items take more passes.
-PASS_BYTES = 16 << 20
+#: The tables of a pass take over a hundred times as much memory in every task.
+PASS_BYTES = 2 << 20
 #: Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                    for c in range(256))
@@ -91,7 +94,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     in ``one_in`` of all words. A null or empty text has no words and no hits; items without
     words match nothing; items that repeat an id count once, and an item without an id has
     the id ''. Other columns are ignored. Each pass broadcasts at most ``pass_bytes`` of item text
-    (and the rest of the item that reaches it).
+    (and the rest of the item that reaches it), and ends before the next one starts.
     """
     spark = docs.sparkSession
     schema = "doc_id long, text binary, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
@@ -121,7 +124,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
                                       ["doc_id", "text", "n_words", "spans", "items"])
         return run
 
-    for group in item_passes(benchmark, item_col, "text", pass_bytes):
+    for k, group in enumerate(item_passes(benchmark, item_col, "text", pass_bytes)):
+        if k:  # passes in one plan would hold the tables of all of them at once
+            out = stored(out, "hits")
         out = out.mapInArrow(search(spark.sparkContext.broadcast(group)), schema)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (out.drop("text").withColumn("n_hit", n_hit)
