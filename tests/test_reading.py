@@ -34,3 +34,12 @@ def test_matches_brute_force(spark):
     for rows in (train, valid, []):
         got = rd.impression_ranking_rows(spark.createDataFrame(rows, LOG), news, counts).collect()
         assert sorted(map(tuple, got)) == sorted(slow_rows(rows, train, catalog))
+
+
+def test_categories_of_histories_are_joined_last(spark):
+    """Before that they would travel with every shown item through the joins with the catalog."""
+    log = spark.createDataFrame([(1, "U1", "N1 N2", "N1-1")], LOG)
+    news = spark.createDataFrame([("N1", "a", "x")], "item_id string, category string, subcategory string")
+    plan = rd.impression_ranking_rows(log, news, rd.history_counts(log))._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join" in line)
+    assert "history_key" in last
