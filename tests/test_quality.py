@@ -46,3 +46,14 @@ def test_ranker_metrics_leave_out_users_without_positives(spark):
                                    "user_id long, item_id long, model_rank int, target int")
     row = ev.ranker_metrics(scored, k_values=(2,), model_name="m").first()
     assert (row.model_name, row.precision, row.recall, row.map) == ("m", 0.5, 1.0, 0.5)
+
+
+def test_repeated_candidates_are_counted_by_tasks_of_a_bounded_size(spark, monkeypatch):
+    from tandemrec.operators import quality
+
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 2)
+    rows = [(1, 10, 1), (1, 10, 2), (2, 10, 1), (2, 20, 1), (3, 30, 1), (None, 30, 1), (None, 30, 1)]
+    cands = spark.createDataFrame([(*r, 0.5, "m", None) for r in rows], "user_id long, item_id long, rank int, retrieval_score double, "
+                                  "retrieval_model string, generated_at timestamp")
+    found = {r.check_name: r.violations for r in quality.validate_candidates(cands, "made up").collect()}
+    assert (found["unique_user_item"], found["unique_user_rank"]) == (2, 2)
