@@ -1,3 +1,5 @@
+import re
+
 from tandemrec.operators import training_set as ts
 
 
@@ -39,3 +41,11 @@ def test_cut_prefix_is_refined(spark, monkeypatch):
     monkeypatch.setattr(ts, "PREFIX_DIGITS", 1)
     monkeypatch.setattr(ts, "NUMBERED_ROWS", 2)
     assert sorted(ts.sample_negatives(df).collect()) == whole
+
+
+def test_candidates_are_dealt_once_by_user(spark):
+    tables = {ts.POPULARITY_SOURCE: cands(spark, [(1, 7, 0.5, 1), (1, 8, 0.4, 2)]), ts.ITEMKNN_SOURCE: cands(spark, [(2, 7, 0.8, 1)])}
+    later = spark.createDataFrame([(1, 8), (2, 9), (None, 7)], "user_id long, item_id long")
+    out = ts.label_candidates(ts.merge_candidates(tables), later)
+    assert sorted((r.user_id, r.item_id, r.target) for r in out.collect()) == [(1, 7, 0), (1, 8, 1), (2, 7, 0)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, item_id", out._jdf.queryExecution().executedPlan().toString())
