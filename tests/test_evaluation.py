@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 
@@ -54,3 +55,10 @@ def test_best_model_ties_go_to_the_smallest_name(spark):
                                "model_name string, k int, ndcg double, map double")
     best = {r.metric: r.model_name for r in ev.best_model(df).collect()}
     assert best == {"ndcg": "a", "map": "a"}
+
+
+def test_lists_are_joined_by_user_alone(spark):
+    cands = spark.createDataFrame([(1, 5, 1), (2, 5, 1)], "user_id long, item_id long, rank int")
+    out = ev.retrieval_metrics(cands, cands.where("user_id = 1").select("user_id", "item_id"), 10)
+    assert not re.search(r"Join \[user_id#\d+L?, item_id", out._jdf.queryExecution().executedPlan().toString())
+    assert {(r.users_evaluated, r.users_with_recommendations, r.recall) for r in out.collect()} == {(1, 2, 1.0)}
