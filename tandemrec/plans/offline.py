@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandemrec.functions.pairs import marked
 from tandemrec.operators import evaluation as ev
 from tandemrec.operators import features as feat
 from tandemrec.operators import interactions as inter
@@ -365,16 +366,15 @@ def candidate_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_positive_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows of each retriever that are positives of the valid and test parts."""
     p = RatingPipeline(spark, data_dir)
-    valid = p.relevant("valid").withColumn("_v", F.lit(1))
-    test = p.relevant("test").withColumn("_t", F.lit(1))
+    valid, test = p.relevant("valid"), p.relevant("test")
     out = None
     for name, cands in p.retrieval_candidates().items():
-        row = (cands.join(valid, ["user_id", "item_id"], "left")
-               .join(test, ["user_id", "item_id"], "left")
+        fallback = (F.col("retrieval_model") == F.lit(ret.FALLBACK_MODEL)).alias("_fallback")
+        pairs = cands.select("user_id", "item_id", fallback)
+        row = (marked(marked(pairs, valid, "_v"), test, "_t")
                .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count("_v").alias("valid_hits"), F.count("_t").alias("test_hits"),
-                    F.count(F.when(F.col("retrieval_model") == F.lit(ret.FALLBACK_MODEL), 1))
-                    .alias("fallback_rows"))
+                    F.count_if(F.col("_v") == 1).alias("valid_hits"), F.count_if(F.col("_t") == 1).alias("test_hits"),
+                    F.count_if("_fallback").alias("fallback_rows"))
                .select(F.lit(name).alias("model_name"), "rows", "valid_hits", "test_hits",
                        "fallback_rows"))
         out = row if out is None else out.unionByName(row)
