@@ -83,3 +83,14 @@ def test_request_features_fill_nulls_in_stored_order(spark):
     users = spark.createDataFrame([(1, None)], "user_id long, user_mean double")
     row = sv.request_features(cands, users, None, ["user_mean", "min_rank", "unknown"], {"user_mean": 3.5}).first()
     assert tuple(row)[-3:] == (3.5, 2.0, 0.0)
+
+
+def test_candidates_no_request_asks_for_are_left_out_before_the_join(spark):
+    from tandemrec.operators import serving as sv
+
+    requests = spark.createDataFrame([("a", 1, 1, 1), ("b", 2, 2, 2)], "request_id string, user_id long, k int, k_eff int")
+    cands = spark.createDataFrame([(u, i, 1.0 / i, i) for u in (1, 2) for i in range(1, 9)], "user_id long, item_id long, retrieval_score double, rank int")
+    pool = spark.createDataFrame([(1, 0.5, 1)], "item_id long, retrieval_score double, popularity_rank int")
+    out = sv.request_candidates(requests, cands, pool, cands.select("user_id", "item_id"))
+    assert sorted((r.request_id, r["rank"]) for r in out.collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3), ("b", 4)]
+    assert "(rank#" in (plan := out._jdf.queryExecution().optimizedPlan().toString()) and "<= _deepest#" in plan
