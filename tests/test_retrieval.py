@@ -89,3 +89,19 @@ def test_users_without_neighbours_get_their_popularity_rows(spark):
     u1 = sorted((r.rank, r.item_id, r.retrieval_model) for r in out.where(F.col("user_id") == 1)
                 .collect())
     assert u1 == [(1, 20, "fallback_popularity"), (2, 30, "fallback_popularity")]
+
+
+def test_only_fallback_lists_are_stored_again(spark):
+    history = spark.createDataFrame([(1, 10, 1), (2, 11, 0)], "user_id long, item_id long, positive_rows long")
+    knn = spark.createDataFrame([(1, 3, 0.5, 1, "m")], "user_id long, item_id long, retrieval_score double, rank int, retrieval_model string")
+    stored = []
+    out = ret.itemknn_candidates(history, None, pool4(spark), knn=knn, store=lambda df: stored.append(df) or df)
+    assert {r.user_id for r in stored[0].collect()} == {2} and {r.user_id for r in out.collect()} == {1, 2}
+
+
+def test_similarity_work_is_dealt_by_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ret, "PAIRS_PER_TASK", 2)
+    weights = spark.createDataFrame([(u, i, 1) for u in range(3) for i in range(3)], "user_id long, item_id long, weight long")
+    out = ret.item_similarity(weights)
+    assert ", 5), REPARTITION_BY_NUM" in out._jdf.queryExecution().executedPlan().toString()  # 9 pairs
+    assert {r.similarity for r in out.collect()} == {1.0} and out.count() == 6
