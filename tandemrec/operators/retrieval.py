@@ -15,6 +15,8 @@ Plan notes
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ POPULARITY_MODEL = "popularity_v1"
 ITEMKNN_MODEL = "itemknn_cosine_v1"
 FALLBACK_MODEL = "fallback_popularity"
 
+#: Pairs of items that one task forms.
+PAIRS_PER_TASK = 1_000_000
+
 
 def popularity_pool(item_features: DataFrame, item_col: str = "item_id",
                     score_col: str = "item_positive_ratio",
@@ -133,7 +138,8 @@ def item_similarity(weights: DataFrame, max_neighbors: int = 100, min_similarity
     """Cosine similarity ``sum_u w_ui w_uj / sqrt(sum_u w_ui^2 * sum_u w_uj^2)`` over
     items sharing a user; self pairs dropped; values strictly above
     ``min_similarity`` kept; top ``max_neighbors`` per item by rounded similarity
-    desc, then neighbour id. The result need not be symmetric."""
+    desc, then neighbour id. The result need not be symmetric. Users are dealt into tasks
+    by the number of pairs they bring, as a small table can bring many."""
     w = weights.select("user_id", "item_id", F.col("weight").cast("double").alias("w"))
     degree = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_items))).cast("int")
@@ -145,6 +151,8 @@ def item_similarity(weights: DataFrame, max_neighbors: int = 100, min_similarity
                            F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_o"))
     keyed = copies.select("user_id", "item_id", "w", "_c",
                           F.least("_c", "_o").alias("_lo"), F.greatest("_c", "_o").alias("_hi"))
+    pairs = degree.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
+    keyed = keyed.repartition(max(1, math.ceil(pairs / PAIRS_PER_TASK)), "user_id", "_lo", "_hi")
     left = keyed.select("user_id", "_lo", "_hi", F.col("item_id").alias("i"),
                         F.col("w").alias("wi"), F.col("_c").alias("ci"))
     right = keyed.select("user_id", "_lo", "_hi", F.col("item_id").alias("j"),
