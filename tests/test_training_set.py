@@ -1,5 +1,6 @@
 import re
 
+from tandemrec.functions.pairs import as_lists, dealt_by_user
 from tandemrec.operators import training_set as ts
 
 
@@ -49,3 +50,12 @@ def test_candidates_are_dealt_once_by_user(spark):
     out = ts.label_candidates(ts.merge_candidates(tables), later)
     assert sorted((r.user_id, r.item_id, r.target) for r in out.collect()) == [(1, 7, 0), (1, 8, 1), (2, 7, 0)]
     assert not re.search(r"hashpartitioning\(user_id#\d+L?, item_id", out._jdf.queryExecution().executedPlan().toString())
+
+
+def test_candidates_are_shuffled_as_one_row_for_each_user(spark):
+    lists = cands(spark, [(u, i, 0.5, i) for u in (1, 2, None) for i in range(1, 31)]).coalesce(1)
+    dealt = as_lists(lists)
+    assert sorted(((r.user_id or 0), len(r.item_id)) for r in dealt.collect()) == [(0, 30), (1, 30), (2, 30)]
+    assert sorted(dealt_by_user(lists).collect(), key=str) == sorted(lists.collect(), key=str)
+    plan = ts.merge_candidates({ts.ITEMKNN_SOURCE: lists})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1 and plan.index("Generate inline") < plan.index("hashpartitioning") < plan.index("MapInArrow")
