@@ -62,3 +62,9 @@ def test_lists_are_joined_by_user_alone(spark):
     out = ev.retrieval_metrics(cands, cands.where("user_id = 1").select("user_id", "item_id"), 10)
     assert not re.search(r"Join \[user_id#\d+L?, item_id", out._jdf.queryExecution().executedPlan().toString())
     assert {(r.users_evaluated, r.users_with_recommendations, r.recall) for r in out.collect()} == {(1, 2, 1.0)}
+
+
+def test_lists_are_shuffled_as_one_row_for_each_user(spark):
+    cands = spark.createDataFrame([(1, i, i) for i in range(1, 4)], "user_id long, item_id long, rank int")
+    plan = ev.retrieval_metrics(cands, cands.select("user_id", "item_id"), 10)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate inline.*\n.*Exchange hashpartitioning\(user_id.*\n.*MapInArrow", plan)
