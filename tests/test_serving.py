@@ -94,3 +94,12 @@ def test_candidates_no_request_asks_for_are_left_out_before_the_join(spark):
     out = sv.request_candidates(requests, cands, pool, cands.select("user_id", "item_id"))
     assert sorted((r.request_id, r["rank"]) for r in out.collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3), ("b", 4)]
     assert "(rank#" in (plan := out._jdf.queryExecution().optimizedPlan().toString()) and "<= _deepest#" in plan
+
+
+def test_candidates_meet_requests_as_one_row_for_each_user(spark):
+    cands = spark.createDataFrame([(1, i, 1.0 / i, i) for i in range(1, 31)], "user_id long, item_id long, retrieval_score double, rank int").coalesce(1)
+    requests = spark.createDataFrame([("a", 1, 2), ("b", 1, 1)], "request_id string, user_id long, k_eff int")
+    pool = spark.createDataFrame([], "item_id long, popularity_rank int, retrieval_score double")
+    out = sv.request_candidates(requests, cands, pool, cands.select("user_id", "item_id"))
+    assert sorted((r.request_id, r.item_id, r["rank"]) for r in out.collect()) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("a", 4, 4), ("b", 1, 1), ("b", 2, 2)]
+    assert "MapInArrow" in out._jdf.queryExecution().executedPlan().toString()
