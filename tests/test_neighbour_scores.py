@@ -47,3 +47,10 @@ def test_likes_and_neighbour_lists_are_not_multiplied_into_a_shuffled_table(spar
     history = spark.createDataFrame([(1, 10, 1)], "user_id long, item_id long, positive_rows long")
     similar = spark.createDataFrame([(10, 20, 0.5)], "item_id long, similar_item_id long, similarity double")
     assert "Join" not in itemknn_scores(history, similar)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_there_are_no_more_copies_of_the_lists_than_cores_can_use(spark):
+    history = spark.createDataFrame([(1, 10, 1)], "user_id long, item_id long, positive_rows long")
+    similar = spark.createDataFrame([(10, 20, 0.5)], "item_id long, similar_item_id long, similarity double")
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    assert ns.neighbour_scores(history, similar, 5).rdd.getNumPartitions() == min(ns.GROUPS, cores)
