@@ -62,12 +62,23 @@ def whole_users(batches, size: int):
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def coded(batches, lists: NeighbourLists, size: int):
+    """Batches of up to ``size`` rows with the places of their items: ``source`` among those with lists, ``code`` among neighbours.
+
+    Each lookup goes through the whole catalog first, so as many rows are looked up at once as there are items.
+    """
+    for table in whole_users(batches, max(size, len(lists.targets))):
+        found = {"user_id": table["user_id"], "source": places(table["item_id"], lists.items),
+                 "code": places(table["item_id"], lists.targets), "liked": table["liked"]}
+        yield from pa.table(found).to_batches(max_chunksize=size)
+
+
 def best_neighbours(table: pa.Table, lists: NeighbourLists, top_k: int, combine: np.ufunc) -> list:
-    """Users, items, scores and ranks of the best unseen neighbours of the users in ``table``."""
-    users, items = table["user_id"].combine_chunks(), table["item_id"].combine_chunks()
+    """Users, items, scores and ranks of the best unseen neighbours of the users in ``table``, whose items are ``coded``."""
+    users = table["user_id"].combine_chunks()
     begins = np.append(True, pc.not_equal(users[1:], users[:-1]).to_numpy(zero_copy_only=False).astype(bool))
     user, width = np.cumsum(begins) - 1, max(1, len(lists.targets))
-    source = places(items, lists.items)
+    source, code = table["source"].to_numpy(), table["code"].to_numpy()
     liked = table["liked"].to_numpy().astype(bool) & (source >= 0)
     source, owner = source[liked], user[liked]
     lengths = lists.lengths[source]
@@ -78,7 +89,6 @@ def best_neighbours(table: pa.Table, lists: NeighbourLists, top_k: int, combine:
     firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
     scores = combine.reduceat(lists.values[entry[order]].astype(np.int64), firsts) if len(firsts) else np.zeros(0, np.int64)
     pairs = pairs[firsts]
-    code = places(items, lists.targets)
     seen = (user * width + code)[code >= 0]
     at = np.searchsorted(pairs, seen)
     known = at < len(pairs)
@@ -138,7 +148,7 @@ def neighbour_scores(history: DataFrame, similarity: DataFrame, top_k: int, aggr
         lists = NeighbourLists(pa.concat_arrays(items), neighbours, values, np.concatenate(lengths).astype(np.int64))
         del neighbours, values
         rows = (b.select(["user_id", "item_id", "liked"]) for b in chain(rest, batches))
-        for table in whole_users(rows, CHUNK):
+        for table in whole_users(coded(rows, lists, CHUNK), CHUNK):
             yield pa.RecordBatch.from_arrays(best_neighbours(table, lists, top_k, combine), ["user_id", "item_id", "retrieval_score", "rank"])
 
     dealt = (dealt_lists.unionByName(dealt_users).repartitionById(groups * parts, F.col("task"))

@@ -97,9 +97,9 @@ class ImpressionPipeline:
     def itemknn_candidates(self) -> DataFrame:
         knn = self.stored(ret.itemknn_scores(self.history, self.similarity, top_k=self.top_k),
                           "itemknn_scores")
-        return self.stored(ret.itemknn_candidates(
+        return ret.itemknn_candidates(
             self.history, self.similarity, self.pool, top_k=self.top_k, popularity_top_k=self.top_k,
-            generated_at=self.run_time, knn=knn), "itemknn_candidates")
+            generated_at=self.run_time, knn=knn, store=lambda df: self.stored(df, "itemknn_fallback"))
 
     @cached_property
     def popularity_candidates(self) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tandemrec.operators import neighbour_scores as ns
@@ -49,6 +51,16 @@ def test_likes_and_neighbour_lists_are_not_multiplied_into_a_shuffled_table(spar
     assert "Join" not in itemknn_scores(history, similar)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_rows_are_looked_up_in_the_catalog_at_once(monkeypatch):
+    ids, lookups = pa.array(range(50)), []
+    lists = ns.NeighbourLists(ids, [ids], [np.ones(50, np.int32)], np.ones(50, np.int64))
+    monkeypatch.setattr(ns, "places", lambda some, among, found=ns.places: lookups.append(len(some)) or found(some, among))
+    rows = pa.table({"user_id": list(range(50)), "item_id": list(range(1, 51)), "liked": [True] * 50})
+    out = list(ns.coded(rows.to_batches(max_chunksize=5), lists, size=5))
+    assert len(lookups) <= 4 and max(b.num_rows for b in out) == 5
+    assert pa.Table.from_batches(out)["code"].to_pylist() == [*range(1, 50), -1]
+
+
 def test_there_are_no_more_copies_of_the_lists_than_cores_can_use(spark):
     history = spark.createDataFrame([(1, 10, 1)], "user_id long, item_id long, positive_rows long")
     similar = spark.createDataFrame([(10, 20, 0.5)], "item_id long, similar_item_id long, similarity double")
