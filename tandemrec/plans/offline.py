@@ -24,7 +24,7 @@ from tandemrec.operators import rankers as rk
 from tandemrec.operators import retrieval as ret
 from tandemrec.operators import training_set as ts
 from tandemrec.operators import vectors as vec
-from tandemrec.session import completed, file_state, work_dir
+from tandemrec.session import completed, file_state, shuffles_dropped, work_dir
 from tandemrec.sources.files import write_metrics
 from tandemrec.sources.tables import read_table, table_path
 
@@ -71,7 +71,8 @@ class RatingPipeline:
             self._stage_dir = new_output_dir(self.spark, "stages")
         path = f"{self._stage_dir}/{name}"
         if not completed(self.spark, path):
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            with shuffles_dropped(self.spark):
+                df.write.mode("overwrite").partitionBy(*partition_by).parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     # raw tables
@@ -141,9 +142,11 @@ class RatingPipeline:
                            "item_similarity")
 
     def itemknn(self, aggregation: str = "sum") -> DataFrame:
-        knn = self.stored(ret.itemknn_scores(self.history, self.similarity, top_k=self.top_k,
-                                             aggregation=aggregation),
+        scores = ret.itemknn_scores(self.history, self.similarity, top_k=self.top_k, aggregation=aggregation)
+        # Scores count to 9 decimals; as decimals they take half the room of doubles.
+        knn = self.stored(scores.withColumn("retrieval_score", F.col("retrieval_score").cast("decimal(18,9)")),
                           f"itemknn_scores_{aggregation}")
+        knn = knn.withColumn("retrieval_score", F.col("retrieval_score").cast("double"))
         return ret.itemknn_candidates(self.history, self.similarity, self.pool, top_k=self.top_k,
                                       popularity_top_k=self.top_k, aggregation=aggregation,
                                       generated_at=self.run_time, knn=knn,
@@ -247,7 +250,8 @@ def store_output(p: RatingPipeline, df: DataFrame, out_dir: str, name: str, part
     """Write a job output unless it is stored there and not to be rebuilt; return it as stored."""
     path = f"{out_dir}/{name}"
     if p.rebuild or not completed(p.spark, path):
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        with shuffles_dropped(p.spark):
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return p.spark.read.parquet(path)
 
 

@@ -18,15 +18,16 @@ from tandemrec.operators import feedback as fb
 from tandemrec.operators import rankers as rk
 from tandemrec.operators import serving as sv
 from tandemrec.plans.offline import RatingPipeline, new_output_dir
-from tandemrec.session import path_exists
+from tandemrec.session import path_exists, shuffles_dropped
 from tandemrec.sources.tables import read_table
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the ``batch_id`` partition of the table at ``path``."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    with shuffles_dropped(df.sparkSession):
+        (df.withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
 
 
 def read_responses(spark: SparkSession, out_dir: str) -> DataFrame:
