@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def run_lists(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """One row for each run of equal values of ``key``, with a list for each other column."""
+    names = [c for c in batch.schema.names if c != key]
+    runs = pc.run_end_encode(batch[key])
+    ends = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+    return pa.RecordBatch.from_arrays([runs.values, *[pa.ListArray.from_arrays(ends, batch[c]) for c in names]], [key, *names])
+
+
 def as_lists(rows: DataFrame) -> DataFrame:
     """``rows`` with a list for each column but ``user_id``: neighbouring rows of one user become one row.
 
@@ -22,10 +30,7 @@ def as_lists(rows: DataFrame) -> DataFrame:
     def pack(batches):
         for batch in batches:
             if batch.num_rows:
-                runs = pc.run_end_encode(batch["user_id"])
-                ends = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
-                yield pa.RecordBatch.from_arrays([runs.values, *[pa.ListArray.from_arrays(ends, batch[c]) for c in names]],
-                                                 ["user_id", *names])
+                yield run_lists(batch, "user_id")
 
     return rows.select("user_id", *names).mapInArrow(pack, schema)
 

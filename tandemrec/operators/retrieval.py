@@ -8,7 +8,8 @@ Plan notes
 - Similarity pairs come from a self equi-join on user over positive weights,
   keeping ``i < j`` and mirroring afterwards. Users with more than
   ``block_items`` positive items are split into blocks, so one heavy user's
-  pairs spread over many tasks.
+  pairs spread over many tasks. Each task adds up its pairs and hands them on as
+  lists for each item, which are shuffled once.
 - Neighbour scoring sends the neighbour lists to groups of users, so the many
   (user, neighbour) pairs stay inside the tasks that add them up.
 """
@@ -17,10 +18,12 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemrec.functions.ordering import global_top_n, rounded, top_k_per_group
+from tandemrec.functions.pairs import as_rows, run_lists
 from tandemrec.operators.neighbour_scores import neighbour_scores
 
 POPULARITY_MODEL = "popularity_v1"
@@ -133,6 +136,36 @@ def with_run_time(df: DataFrame, generated_at=None) -> DataFrame:
     return df.withColumn("generated_at", ts)
 
 
+def pair_sums(pairs: DataFrame) -> DataFrame:
+    """``(item_id, similar_item_id, dot)``: the sums of ``dot`` over equal pairs ``(i, j)``, in both directions.
+
+    The result is dealt by ``item_id``. A task's pairs are added up first and shuffled as lists,
+    which take a fraction of the room of single pairs.
+    """
+    def add_up(batches):
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= PAIRS_PER_TASK:
+                yield from both_ways(held)
+                held, rows = [], 0
+        if rows:
+            yield from both_ways(held)
+
+    def both_ways(held):
+        sums = pa.Table.from_batches(held).group_by(["i", "j"]).aggregate([("dot", "sum")])
+        for item, other in (("i", "j"), ("j", "i")):
+            lists = sums.select([item, other, "dot_sum"]).rename_columns(["item_id", "similar_item_id", "dot"])
+            for batch in lists.sort_by([("item_id", "ascending"), ("similar_item_id", "ascending")]).combine_chunks().to_batches():
+                yield run_lists(batch, "item_id")
+
+    kind = pairs.schema["i"].dataType.simpleString()
+    lists = pairs.select("i", "j", "dot").mapInArrow(add_up, f"item_id {kind}, similar_item_id array<{kind}>, dot array<double>")
+    return (as_rows(lists.repartition("item_id"), ["similar_item_id", "dot"])
+            .groupBy("item_id", "similar_item_id").agg(F.sum("dot").alias("dot")))
+
+
 def item_similarity(weights: DataFrame, max_neighbors: int = 100, min_similarity: float = 0.0,
                     model_name: str = ITEMKNN_MODEL, block_items: int = 2000) -> DataFrame:
     """Cosine similarity ``sum_u w_ui w_uj / sqrt(sum_u w_ui^2 * sum_u w_uj^2)`` over
@@ -160,18 +193,15 @@ def item_similarity(weights: DataFrame, max_neighbors: int = 100, min_similarity
     pairs = (left.join(right, ["user_id", "_lo", "_hi"])
              .where((F.col("i") < F.col("j")) &
                     ((F.col("_lo") == F.col("_hi")) | (F.col("ci") != F.col("cj")))))
-    dots = pairs.groupBy("i", "j").agg(F.sum(F.col("wi") * F.col("wj")).alias("dot"))
+    dots = pair_sums(pairs.withColumn("dot", F.col("wi") * F.col("wj")))
     norms = w.groupBy("item_id").agg(F.sum(F.col("w") * F.col("w")).alias("n2"))
-    ni = norms.select(F.col("item_id").alias("i"), F.col("n2").alias("ni"))
-    nj = norms.select(F.col("item_id").alias("j"), F.col("n2").alias("nj"))
-    sims = (dots.join(ni, "i").join(nj, "j")
-            .select("i", "j", (F.col("dot") / F.sqrt(F.col("ni") * F.col("nj"))).alias("sim"))
+    norms = norms.repartition("item_id", "n2")  # only after a shuffle of its final rows does Spark see that it can be broadcast
+    ni = norms.select("item_id", F.col("n2").alias("ni"))
+    nj = norms.select(F.col("item_id").alias("similar_item_id"), F.col("n2").alias("nj"))
+    sims = (dots.join(ni, "item_id").join(nj, "similar_item_id")
+            .withColumn("sim", F.col("dot") / F.sqrt(F.col("ni") * F.col("nj")))
             .where(F.col("sim") > F.lit(min_similarity)))
-    both = sims.select(F.col("i").alias("item_id"), F.col("j").alias("similar_item_id"), "sim") \
-        .unionByName(sims.select(F.col("j").alias("item_id"), F.col("i").alias("similar_item_id"),
-                                 "sim"))
-    both = both.withColumn("similarity", rounded("sim"))
-    top = top_k_per_group(both, ["item_id"],
+    top = top_k_per_group(sims.withColumn("similarity", rounded("sim")), ["item_id"],
                           [F.col("similarity").desc(), F.col("similar_item_id").asc()],
                           max_neighbors)
     return top.select("item_id", "similar_item_id", "similarity",

@@ -105,3 +105,26 @@ def test_similarity_work_is_dealt_by_pairs(spark, monkeypatch):
     out = ret.item_similarity(weights)
     assert ", 5), REPARTITION_BY_NUM" in out._jdf.queryExecution().executedPlan().toString()  # 9 pairs
     assert {r.similarity for r in out.collect()} == {1.0} and out.count() == 6
+
+
+def test_pairs_are_added_up_in_both_directions(spark, monkeypatch):
+    monkeypatch.setattr(ret, "PAIRS_PER_TASK", 2)
+    pairs = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 2.0), ("b", "c", 4.0), ("a", "b", 8.0)], "i string, j string, dot double")
+    sums = ret.pair_sums(pairs)
+    assert sorted(map(tuple, sums.collect())) == [("a", "b", 9.0), ("a", "c", 2.0), ("b", "a", 9.0), ("b", "c", 4.0), ("c", "a", 2.0), ("c", "b", 4.0)]
+    assert sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange") == 1
+
+
+def test_item_pairs_are_not_shuffled_to_look_up_norms(spark):
+    weights = spark.range(0, 4000, numPartitions=40).selectExpr("id % 400 as user_id", "id % 97 as item_id", "1 as weight").distinct()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        plan = ret.item_similarity(weights.repartition(40))._jdf.queryExecution()
+        plan.toRdd().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    final = plan.executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin [item_id") == 1 and final.count("BroadcastHashJoin [similar_item_id") == 1
